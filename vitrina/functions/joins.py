@@ -1,0 +1,20 @@
+"""Join helpers that broadcast a side only below a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vitrina import config
+
+
+def small_side(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+    """`df` with a broadcast hint when it holds at most `max_rows` rows.
+
+    The row count is measured, not estimated; above the bound the side is left
+    to the planner (a shuffled sort-merge join, or a broadcast chosen by
+    adaptive execution from runtime statistics).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
