@@ -11,10 +11,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrina import config
 from vitrina.config import utc
-from vitrina.operators import cleanse, gold
+from vitrina.operators import bronze, cleanse, extract, gold, market, monitor, silver
+from vitrina.plans import ingest, refresh
 from vitrina.sources.tables import read_table
 
 # Instant of the last silver refresh of the stored tables; reports run then.
@@ -104,3 +106,262 @@ def seller_top_brands(spark, base, as_of: datetime = REPORT_AS_OF):
 def active_listings(spark, base, as_of: datetime = REPORT_AS_OF):
     silver = _t(spark, base, "silver_listings")
     return gold.active_listings(silver, gold.market_summary(silver, as_of))
+
+
+# ---- bronze ----------------------------------------------------------------
+
+# Start of the bronze rows treated as the latest batch by bronze_daily_upsert.
+BRONZE_BATCH_START = utc(2024, 3, 11)
+# Instants of the link revisit check and the freshness check.
+LINKS_AS_OF = utc(2024, 3, 21)
+FRESHNESS_AS_OF = utc(2024, 3, 22)
+
+
+def bronze_pack(spark, base, as_of: datetime = CRAWL_END):
+    return bronze.bronze_pack(cleanse.cleanse_items(_t(spark, base, "raw_items"), as_of))
+
+
+def bronze_daily_upsert(spark, base, batch_start: datetime = BRONZE_BATCH_START):
+    rows = _t(spark, base, "bronze_listings")
+    is_batch = F.col("scraped_at") >= F.lit(batch_start)
+    return bronze.bronze_daily_upsert(rows.filter(~is_batch), rows.filter(is_batch))
+
+
+def item_batch_ingest(spark, base, as_of: datetime = CRAWL_END):
+    return ingest.ingest_items(_t(spark, base, "raw_items"), _t(spark, base, "bronze_listings"), as_of).bronze
+
+
+def stored_pages_ingest(spark, base, as_of: datetime = CRAWL_END):
+    return ingest.ingest_pages(_t(spark, base, "listing_pages"), _t(spark, base, "bronze_listings"), as_of).bronze
+
+
+def incremental_scan(spark, base):
+    return bronze.incremental_scan(_t(spark, base, "bronze_listings"), _t(spark, base, "silver_listings"))
+
+
+def brand_seed_load(spark, base):
+    return bronze.brand_seed_load(_t(spark, base, "brand_aliases"))
+
+
+# ---- silver ----------------------------------------------------------------
+
+def typed_listings(spark, base):
+    return silver.typed_listings(_t(spark, base, "bronze_listings")).select(
+        "id", "source_url", "scraped_at", "brand", "model", "year", "price_usd", "mileage_km", "transmission",
+        "body_type", "fuel_type", "color", "doors", "condition", "location_city", "location_province",
+        "seller_name", "title", "description", "dedup_hash",
+    )
+
+
+def brand_lookup_join(spark, base):
+    typed = silver.typed_listings(_t(spark, base, "bronze_listings"))
+    return silver.brand_lookup_join(typed, _t(spark, base, "brand_aliases")).select("id", "brand")
+
+
+def clean_models(spark, base):
+    return silver.clean_models(silver.typed_listings(_t(spark, base, "bronze_listings"))).select("id", "model")
+
+
+def latest_per_listing(spark, base):
+    return silver.latest_per_listing(_t(spark, base, "bronze_listings")).select("source_url", "id", "scraped_at")
+
+
+def quality_filter(spark, base, as_of: datetime = CRAWL_END):
+    return silver.quality_filter(silver.typed_listings(_t(spark, base, "bronze_listings")), as_of).select("id")
+
+
+def listing_lifecycle(spark, base, as_of: datetime = CRAWL_END):
+    stored = _t(spark, base, "silver_listings")
+    batch = bronze.incremental_scan(_t(spark, base, "bronze_listings"), stored)
+    rows = silver.refreshed_rows(batch, stored, _t(spark, base, "brand_aliases"), as_of)
+    return rows.select("source_url", "listing_id", "first_seen_at", "last_seen_at", "days_on_market",
+                       "is_active", "deactivated_at", "doors")
+
+
+def silver_merge(spark, base, as_of: datetime = CRAWL_END):
+    stored = _t(spark, base, "silver_listings")
+    batch = bronze.incremental_scan(_t(spark, base, "bronze_listings"), stored)
+    rows = silver.refreshed_rows(batch, stored, _t(spark, base, "brand_aliases"), as_of)
+    return silver.silver_merge(stored, rows)
+
+
+def silver_daily_refresh(spark, base, as_of: datetime = CRAWL_END):
+    return refresh.refresh_silver(
+        _t(spark, base, "bronze_listings"), _t(spark, base, "silver_listings"), _t(spark, base, "brand_aliases"), as_of
+    )
+
+
+def expire_listings(spark, base, as_of: datetime = REPORT_AS_OF):
+    return silver.expire_listings(_t(spark, base, "silver_listings"), as_of).select(
+        "listing_id", "is_active", "deactivated_at", "last_seen_at"
+    )
+
+
+def price_history(spark, base):
+    return silver.price_history(_t(spark, base, "bronze_listings")).drop("source_url")
+
+
+def repair_listings(spark, base, as_of: datetime = CRAWL_END):
+    facts = extract.og_title_facts(_t(spark, base, "listing_pages"))
+    return silver.repair_listings(_t(spark, base, "silver_listings"), facts, as_of).select(
+        "listing_id", "mileage_km", "location_city", "updated_at"
+    )
+
+
+def listing_episodes(spark, base):
+    return silver.listing_episodes(_t(spark, base, "bronze_listings"))
+
+
+def silver_backfill_replay(spark, base):
+    return silver.backfill_state(_t(spark, base, "bronze_listings"))
+
+
+def gold_refresh(spark, base, as_of: datetime = REPORT_AS_OF):
+    """The four report tables of one refresh, stacked with a `report` column."""
+    reports = refresh.gold_reports(_t(spark, base, "silver_listings"), as_of)
+    return refresh.stack_reports(reports)
+
+
+def daily_flow_run(spark, base, as_of: datetime = CRAWL_END):
+    return refresh.daily_flow(
+        run_logs=_t(spark, base, "run_logs"), bronze=_t(spark, base, "bronze_listings"),
+        silver=_t(spark, base, "silver_listings"), aliases=_t(spark, base, "brand_aliases"),
+        runs=_t(spark, base, "scrape_runs"), as_of=as_of,
+    ).summary
+
+
+# ---- more market analytics -----------------------------------------------------
+
+def brand_market_share(spark, base, as_of: datetime = REPORT_AS_OF):
+    return market.brand_market_share(_t(spark, base, "silver_listings"), as_of)
+
+
+def depreciation_curve(spark, base, as_of: datetime = REPORT_AS_OF):
+    return market.depreciation_curve(_t(spark, base, "silver_listings"), as_of)
+
+
+def price_drop_alerts(spark, base):
+    return market.price_drop_alerts(_t(spark, base, "bronze_listings"))
+
+
+def cross_site_duplicates(spark, base):
+    return market.cross_site_duplicates(_t(spark, base, "silver_listings"))
+
+
+def new_listings_per_day(spark, base):
+    return market.new_listings_per_day(_t(spark, base, "silver_listings"))
+
+
+def inventory_turnover(spark, base):
+    return market.inventory_turnover(_t(spark, base, "silver_listings"))
+
+
+def excluded_city_leaks(spark, base):
+    return market.excluded_city_leaks(_t(spark, base, "bronze_listings"))
+
+
+def segment_price_changes(spark, base):
+    return market.segment_price_changes(_t(spark, base, "bronze_listings"))
+
+
+def seller_site_overlap(spark, base, as_of: datetime = REPORT_AS_OF):
+    return market.seller_site_overlap(_t(spark, base, "silver_listings"), as_of)
+
+
+def rolling_segment_price(spark, base):
+    return market.rolling_segment_price(_t(spark, base, "bronze_listings"))
+
+
+def field_completeness(spark, base):
+    return market.field_completeness(_t(spark, base, "silver_listings"))
+
+
+# ---- monitoring ------------------------------------------------------------------
+
+def system_status(spark, base, as_of: datetime = REPORT_AS_OF):
+    stored = _t(spark, base, "silver_listings")
+    return monitor.system_status(_t(spark, base, "bronze_listings"), stored, gold.market_summary(stored, as_of), as_of)
+
+
+def listings_per_site(spark, base):
+    return monitor.listings_per_site(_t(spark, base, "silver_listings"))
+
+
+def constraint_checks(spark, base):
+    return monitor.bronze_data_tests(_t(spark, base, "bronze_listings"), _t(spark, base, "scrape_runs"))
+
+
+def source_freshness(spark, base, as_of: datetime = FRESHNESS_AS_OF):
+    return monitor.source_freshness(_t(spark, base, "bronze_listings"), as_of)
+
+
+def run_metrics(spark, base):
+    return monitor.run_metrics(_t(spark, base, "run_logs"))
+
+
+def run_rollup(spark, base):
+    return monitor.run_rollup(monitor.run_metrics(_t(spark, base, "run_logs")))
+
+
+def source_health(spark, base):
+    return monitor.source_health(_t(spark, base, "site_probes"))
+
+
+def listing_search(spark, base, brand: str = "toyota", model: str = "trekka", year: int = 2021):
+    return monitor.listing_search(_t(spark, base, "silver_listings"), brand, model, year)
+
+
+def listing_audit(spark, base):
+    facts = extract.og_title_facts(_t(spark, base, "listing_pages"))
+    return monitor.listing_audit(_t(spark, base, "silver_listings"), facts)
+
+
+# ---- extraction --------------------------------------------------------------------
+
+def listing_links(spark, base):
+    return extract.listing_links(_t(spark, base, "listing_pages")).select("request_url", "url")
+
+
+def pagination_expand(spark, base):
+    return extract.pagination_expand(_t(spark, base, "listing_pages"))
+
+
+def canonical_urls(spark, base):
+    return extract.canonical_urls(_t(spark, base, "listing_pages"))
+
+
+def unseen_listings(spark, base, as_of: datetime = LINKS_AS_OF):
+    links = extract.listing_links(_t(spark, base, "listing_pages"))
+    return extract.unseen_listings(links, _t(spark, base, "bronze_listings"), as_of)
+
+
+def jsonld_entities(spark, base):
+    return extract.jsonld_entities(_t(spark, base, "listing_pages"))
+
+
+def og_title_facts(spark, base):
+    return extract.og_title_facts(_t(spark, base, "listing_pages"))
+
+
+def spec_maps(spark, base):
+    return extract.spec_maps(_t(spark, base, "listing_pages"))
+
+
+def page_text(spark, base):
+    return extract.page_text(_t(spark, base, "listing_pages"))
+
+
+def listing_cards(spark, base):
+    return extract.listing_cards(_t(spark, base, "listing_pages"))
+
+
+def card_fields(spark, base):
+    return extract.card_fields(_t(spark, base, "listing_pages"))
+
+
+def marketplace_items(spark, base):
+    return extract.marketplace_items(_t(spark, base, "listing_pages"))
+
+
+def dealer_items(spark, base):
+    return extract.dealer_items(_t(spark, base, "listing_pages"))
