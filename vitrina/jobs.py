@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from vitrina import config
 from vitrina.config import utc
-from vitrina.operators import bronze, cleanse, extract, gold, market, monitor, silver
+from vitrina.operators import approx, bronze, cleanse, extract, gold, identity, market, models, monitor, silver
 from vitrina.plans import ingest, refresh
-from vitrina.sources.tables import read_table
+from vitrina.sources.tables import read_table, table_path
+from vitrina.streaming import items as stream_items
+from vitrina.streaming import windows as stream_windows
 
 # Instant of the last silver refresh of the stored tables; reports run then.
 REPORT_AS_OF = utc(2024, 3, 11)
@@ -365,3 +367,47 @@ def marketplace_items(spark, base):
 
 def dealer_items(spark, base):
     return extract.dealer_items(_t(spark, base, "listing_pages"))
+
+
+# ---- streaming, sketches, identity, models ---------------------------------------
+
+def streaming_bronze_upsert(spark, base):
+    return stream_items.streaming_bronze_upsert(spark, table_path(base, "raw_items"))
+
+
+def streaming_listing_state(spark, base):
+    return stream_items.streaming_listing_state(spark, table_path(base, "raw_items"))
+
+
+def daily_price_windows(spark, base):
+    on_time, _ = stream_windows.daily_price_windows(_t(spark, base, "raw_items"))
+    return on_time
+
+
+def approx_segment_median_price(spark, base, as_of: datetime = REPORT_AS_OF):
+    return approx.approx_segment_median_price(_t(spark, base, "silver_listings"), as_of)
+
+
+def approx_distinct_sellers(spark, base):
+    return approx.approx_distinct_sellers(_t(spark, base, "silver_listings"))
+
+
+def heavy_hitter_sellers(spark, base):
+    return approx.heavy_hitter_sellers(_t(spark, base, "raw_items"))
+
+
+def vehicle_identity_clusters(spark, base):
+    return identity.vehicle_identity_clusters(_t(spark, base, "bronze_listings"))
+
+
+def fair_price_model(spark, base, as_of: datetime = REPORT_AS_OF):
+    return models.fair_price_model(_t(spark, base, "silver_listings"), as_of)
+
+
+# Adverts first seen before this instant have had 30 days to sell by the
+# last refresh of the stored tables.
+SELL_COHORT_END = utc(2024, 2, 10)
+
+
+def time_to_sell_model(spark, base, first_seen_before: datetime = SELL_COHORT_END):
+    return models.time_to_sell_model(_t(spark, base, "silver_listings"), first_seen_before)

@@ -79,3 +79,24 @@ def publish_version(df: DataFrame, root: str, name: str) -> str:
     path = f"{root.rstrip('/')}/{name}"
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder.
+
+    When `spark.checkpoint.dir` is unset (a local session), a `_checkpoints`
+    folder under the session's warehouse directory is configured instead.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    root = f"{warehouse.rstrip('/')}/_checkpoints"
+    spark.conf.set("spark.checkpoint.dir", root)
+    spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run's intermediate tables on shared storage."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{purpose}/{uuid.uuid4().hex}"

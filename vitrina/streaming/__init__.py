@@ -1,0 +1 @@
+"""Continuous versions of the ingest and listing-state jobs (Structured Streaming)."""
