@@ -12,8 +12,8 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,7 +85,9 @@ def fair_price_model(silver: DataFrame, as_of: datetime, holdout_share: float =
 def time_to_sell_model(silver: DataFrame, first_seen_before: datetime, holdout_share: float = 0.2,
                        horizon_days: int = 30) -> DataFrame:
     """Probability that an advert is gone within `horizon_days` of first
-    being seen, from its attributes and its price against the segment median."""
+    being seen, from its attributes and its price against the segment median
+    (a regularised logistic regression on one-hot sites and brands and
+    standardised numeric features)."""
     rows = silver.filter(F.col("first_seen_at") < F.lit(first_seen_before))
     sold = (~F.col("is_active")) & (
         F.col("last_seen_at") <= F.col("first_seen_at") + F.expr(f"INTERVAL {horizon_days} DAYS")
@@ -95,23 +97,25 @@ def time_to_sell_model(silver: DataFrame, first_seen_before: datetime, holdout_s
         "listing_id",
         F.coalesce(sold, F.lit(False)).alias("sold_30d"),
         F.coalesce("brand", F.lit("")).alias("brand"),
-        F.coalesce("model", F.lit("")).alias("model"),
-        "source_site",
+        F.coalesce("source_site", F.lit("")).alias("source_site"),
         F.col("year").cast("double").alias("year_d"),
         F.col("mileage_km").cast("double").alias("mileage_d"),
-        F.col("price_usd").cast("double").alias("price_d"),
+        F.log(F.col("price_usd").cast("double")).alias("log_price"),
         F.try_divide(F.col("price_usd").cast("double"), F.col("_seg_median")).alias("price_pos"),
         F.col("seller_name").isNotNull().cast("double").alias("has_seller"),
     )
     flagged = lexical_tail(base.select("listing_id"), "listing_id", holdout_share)
     data = base.join(flagged, "listing_id").withColumn("label", F.col("sold_30d").cast("double"))
-    numeric = ["year_d", "mileage_d", "price_d", "price_pos"]
+    numeric = ["year_d", "mileage_d", "log_price", "price_pos"]
     pipeline = Pipeline(stages=[
-        *_categorical(["brand", "model", "source_site"]),
+        *_categorical(["brand", "source_site"]),
+        OneHotEncoder(inputCols=["brand_ix", "source_site_ix"], outputCols=["brand_oh", "source_site_oh"],
+                      handleInvalid="keep"),
         Imputer(inputCols=numeric, outputCols=[f"{c}_f" for c in numeric], strategy="median"),
-        VectorAssembler(inputCols=["brand_ix", "model_ix", "source_site_ix", "has_seller"] + [f"{c}_f" for c in numeric],
-                        outputCol="features", handleInvalid="keep"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxDepth=4, maxIter=20, maxBins=256, seed=7),
+        VectorAssembler(inputCols=["brand_oh", "source_site_oh", "has_seller"] + [f"{c}_f" for c in numeric],
+                        outputCol="raw_features", handleInvalid="keep"),
+        StandardScaler(inputCol="raw_features", outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1, maxIter=50),
     ])
     model = pipeline.fit(data.filter(~F.col("in_holdout")))
     scored = model.transform(data).select("listing_id", "sold_30d", "in_holdout", "probability")
