@@ -105,3 +105,13 @@ def test_replaying_a_batch_changes_nothing(spark, run, tmp_path):
     ingest.run_item_batch(spark, f"{root}/items/1", bronze_path, f"{root}/quarantine", ts(3, 12))
     after = sorted(map(tuple, spark.read.parquet(bronze_path).collect()))
     assert before == after
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fused_refresh_equals_join_then_merge(spark, data_root, folder):
+    from vitrina import jobs
+
+    base = os.path.join(str(data_root), folder)
+    fused = jobs.silver_daily_refresh(spark, base)
+    joined = silver_ops.expire_listings(jobs.silver_merge(spark, base), jobs.CRAWL_END).select(*fused.columns)
+    assert fused.exceptAll(joined).count() == 0 and joined.exceptAll(fused).count() == 0

@@ -7,8 +7,8 @@ they are exact; medians are interpolated (`percentile`).
 
 Every report is one hash aggregation with map-side partial aggregation, so a
 hot segment or seller is combined inside each task before the shuffle.  The
-market summary is small (one row per segment) and is joined back by a
-broadcast when its measured size allows.
+market summary is small (one row per segment); adaptive execution broadcasts
+it when its measured size allows.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina import config
-from vitrina.functions.joins import small_side
 
 SEGMENT = ["brand", "model", "year"]
 
@@ -111,12 +110,14 @@ def listings_by_site(silver: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def _market_prices(market: DataFrame) -> DataFrame:
-    return small_side(
-        market.select(
-            *SEGMENT,
-            F.col("avg_price").alias("market_avg_price"),
-            F.col("total_listings").alias("market_total_listings"),
-        )
+    """Segment means for joining back.  The summary holds one row per segment;
+    adaptive execution measures it once it is computed and broadcasts it when
+    it is below the broadcast threshold, else keeps a shuffled join, so the
+    summary is neither forced into memory nor computed twice."""
+    return market.select(
+        *SEGMENT,
+        F.col("avg_price").alias("market_avg_price"),
+        F.col("total_listings").alias("market_total_listings"),
     )
 
 

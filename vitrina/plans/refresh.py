@@ -23,13 +23,18 @@ from vitrina.sources import storage
 
 def refresh_silver(bronze: DataFrame, silver: DataFrame | None, aliases: DataFrame, as_of: datetime) -> DataFrame:
     """The next silver version: incremental scan, typed and cleaned rows,
-    newest per URL, quality filter, lifecycle, merge by URL, then expiry."""
+    newest per URL, quality filter, lifecycle, merge by URL, then expiry.
+
+    The lifecycle lookup and the merge share one grouping by URL over the
+    stored rows and the refreshed rows, so the stored table is shuffled once
+    and the batch is computed once.
+    """
     if silver is None:
-        batch, merged_base = bronze, None
-    else:
-        batch, merged_base = bronze_ops.incremental_scan(bronze, silver), silver
-    rows = silver_ops.refreshed_rows(batch, merged_base, aliases, as_of)
-    merged = rows if merged_base is None else silver_ops.silver_merge(merged_base, rows)
+        rows = silver_ops.refreshed_rows(bronze, None, aliases, as_of)
+        return silver_ops.expire_listings(rows, as_of)
+    batch = bronze_ops.incremental_scan(bronze, silver)
+    rows = silver_ops.refreshed_rows(batch, None, aliases, as_of)
+    merged = silver_ops.merge_refreshed(silver, rows)
     return silver_ops.expire_listings(merged, as_of)
 
 
