@@ -23,24 +23,35 @@ def fingerprint_pairs(bronze: DataFrame) -> DataFrame:
     return bronze.select("source_url", fp.alias("fp")).filter(F.col("fp").isNotNull() & (F.col("fp") != "")).distinct()
 
 
-def connected_labels(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(source_url, label): the smallest URL of each URL's component."""
+def connected_labels(pairs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """(source_url, label): the smallest URL of each URL's component.
+
+    Each round propagates minima through the fingerprints and then lets every
+    URL jump to its label's label (pointer jumping), which halves the label
+    chains, so rounds grow with the logarithm of the component diameter.  The
+    loop runs until no label moves; `max_rounds` only guards against a
+    non-terminating run and raises instead of returning partial labels.
+    """
     spark = pairs.sparkSession
     storage.ensure_checkpoint_dir(spark)
     pairs = pairs.checkpoint()
     labels = pairs.select("source_url").distinct().withColumn("label", F.col("source_url")).checkpoint()
     for _ in range(max_rounds):
         by_fp = pairs.join(labels, "source_url").groupBy("fp").agg(F.min("label").alias("fp_label"))
-        fresh = (
+        spread = (
             pairs.join(by_fp, "fp").groupBy("source_url").agg(F.min("fp_label").alias("new_label"))
             .join(labels, "source_url")
-            .select("source_url", F.least("label", "new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("_moved"))
+            .select("source_url", F.col("label").alias("old_label"), F.least("label", "new_label").alias("label"))
+        )
+        hops = spread.select(F.col("source_url").alias("label"), F.col("label").alias("hop"))
+        fresh = spread.join(hops, "label", "left").select(
+            "source_url", F.least("label", F.coalesce("hop", "label")).alias("label"), "old_label"
         ).checkpoint()
-        moved = fresh.filter("_moved").limit(1).count()
-        labels = fresh.drop("_moved")
+        moved = fresh.filter(F.col("label") != F.col("old_label")).limit(1).count()
+        labels = fresh.drop("old_label")
         if moved == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"fingerprint components did not settle in {max_rounds} rounds")
 
 
 def vehicle_identity_clusters(bronze: DataFrame) -> DataFrame:
