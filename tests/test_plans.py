@@ -28,7 +28,7 @@ REGISTERED = [
     "typed_listings", "brand_lookup_join", "clean_models", "latest_per_listing", "quality_filter",
     "listing_lifecycle", "silver_merge", "expire_listings", "price_history", "repair_listings",
     "daily_price_windows", "rolling_segment_price", "listing_episodes", "approx_segment_median_price",
-    "approx_distinct_sellers", "heavy_hitter_sellers",
+    "approx_distinct_sellers", "heavy_hitter_sellers", "listing_price_bands", "site_price_index",
 ]
 
 

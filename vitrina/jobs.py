@@ -411,3 +411,11 @@ SELL_COHORT_END = utc(2024, 2, 10)
 
 def time_to_sell_model(spark, base, first_seen_before: datetime = SELL_COHORT_END):
     return models.time_to_sell_model(_t(spark, base, "silver_listings"), first_seen_before)
+
+
+def listing_price_bands(spark, base, as_of: datetime = REPORT_AS_OF):
+    return market.listing_price_bands(_t(spark, base, "silver_listings"), as_of)
+
+
+def site_price_index(spark, base, as_of: datetime = REPORT_AS_OF):
+    return market.site_price_index(_t(spark, base, "silver_listings"), as_of)

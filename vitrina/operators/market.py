@@ -198,3 +198,36 @@ def field_completeness(silver: DataFrame) -> DataFrame:
         "source_site", "_f.field", "_f.filled",
         F.round(F.col("_f.filled") * 100.0 / F.col("_rows"), 2).alias("filled_pct"),
     )
+
+
+def listing_price_bands(silver: DataFrame, as_of: datetime) -> DataFrame:
+    """Live listings per segment and site below, within and above the
+    pricing band around their segment's market mean."""
+    from vitrina.operators.gold import SEGMENT, market_summary
+
+    market = market_summary(silver, as_of).select(*SEGMENT, F.col("avg_price").alias("_mkt"))
+    rows = live_listings(silver, as_of).join(market, SEGMENT, "inner")
+    price, mkt = F.col("price_usd"), F.col("_mkt")
+    return rows.groupBy(*SEGMENT, "source_site").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(price < mkt * (1 - config.PRICING_BAND)).alias("below_band"),
+        F.count_if(price.between(mkt * (1 - config.PRICING_BAND), mkt * (1 + config.PRICING_BAND))).alias("within_band"),
+        F.count_if(price > mkt * (1 + config.PRICING_BAND)).alias("above_band"),
+    )
+
+
+def site_price_index(silver: DataFrame, as_of: datetime) -> DataFrame:
+    """Per site, the median and mean ratio of live asking prices to their
+    segment's market mean (1.0 = at market), over segments the market
+    summary reports."""
+    from vitrina.operators.gold import SEGMENT, market_summary
+
+    market = market_summary(silver, as_of).select(*SEGMENT, F.col("avg_price").alias("_mkt"))
+    rows = live_listings(silver, as_of).join(market, SEGMENT, "inner").withColumn(
+        "_ratio", F.try_divide(F.col("price_usd").cast("double"), F.col("_mkt").cast("double"))
+    )
+    return rows.groupBy("source_site").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.round(F.percentile("_ratio", 0.5), 4).alias("median_ratio"),
+        F.round(F.avg("_ratio"), 4).alias("mean_ratio"),
+    )

@@ -1,0 +1,16 @@
+-- Per site, median and mean ratio of live prices to their segment's market mean.
+WITH live AS (
+    SELECT * FROM silver_listings
+    WHERE is_active AND price_usd IS NOT NULL AND last_seen_at >= TIMESTAMPTZ '2024-03-04 00:00:00+00'
+), market AS (
+    SELECT brand, model, year, round(sum(price_usd)::DOUBLE / count(*), 0)::DECIMAL(12,0) AS mkt
+    FROM live
+    WHERE price_usd BETWEEN 500 AND 500000 AND brand IS NOT NULL AND model IS NOT NULL AND year IS NOT NULL
+    GROUP BY ALL HAVING count(*) >= 2
+), r AS (
+    SELECT l.source_site, l.price_usd::DOUBLE / m.mkt::DOUBLE AS ratio
+    FROM live l JOIN market m ON l.brand = m.brand AND l.model = m.model AND l.year = m.year
+)
+SELECT source_site, count(*) AS listings, round(quantile_cont(ratio, 0.5), 4) AS median_ratio,
+       round(avg(ratio), 4) AS mean_ratio
+FROM r GROUP BY source_site
