@@ -65,8 +65,24 @@ def fingerprint_items(spark, base, as_of: datetime = CRAWL_END):
     return cleanse.normalize_items(_t(spark, base, "raw_items"), as_of).select("ingest_seq", "dedup_hash")
 
 
+def _flat(df: DataFrame) -> DataFrame:
+    """Arrays and maps rendered as JSON text (maps with sorted keys), so every
+    output column is a scalar."""
+    from pyspark.sql.types import ArrayType, MapType
+
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, MapType):
+            cols.append(F.to_json(F.map_from_entries(F.array_sort(F.map_entries(F.col(f.name))))).alias(f.name))
+        elif isinstance(f.dataType, ArrayType):
+            cols.append(F.to_json(F.col(f.name)).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
+
+
 def cleanse_items(spark, base, as_of: datetime = CRAWL_END):
-    return cleanse.cleanse_items(_t(spark, base, "raw_items"), as_of)
+    return _flat(cleanse.cleanse_items(_t(spark, base, "raw_items"), as_of))
 
 
 def rejected_items_report(spark, base):
@@ -346,7 +362,7 @@ def og_title_facts(spark, base):
 
 
 def spec_maps(spark, base):
-    return extract.spec_maps(_t(spark, base, "listing_pages"))
+    return _flat(extract.spec_maps(_t(spark, base, "listing_pages")))
 
 
 def page_text(spark, base):
@@ -362,11 +378,11 @@ def card_fields(spark, base):
 
 
 def marketplace_items(spark, base):
-    return extract.marketplace_items(_t(spark, base, "listing_pages"))
+    return _flat(extract.marketplace_items(_t(spark, base, "listing_pages")))
 
 
 def dealer_items(spark, base):
-    return extract.dealer_items(_t(spark, base, "listing_pages"))
+    return _flat(extract.dealer_items(_t(spark, base, "listing_pages")))
 
 
 # ---- streaming, sketches, identity, models ---------------------------------------
