@@ -126,3 +126,22 @@ def test_arrival_watermark_matches_brute_force(spark):
         want[i + 1] = newest is not None and h < newest - 48
         newest = h if newest is None else max(newest, h)
     assert got == want
+
+
+def test_price_window_stream_matches_batch_without_late_rows(spark, tmp_path):
+    # made-up sightings in arrival order, none late
+    rows = [item(i + 1, f"https://a.example/{i % 4}", T0 + timedelta(hours=5 * i), str(9000 + 10 * i))
+            for i in range(40)]
+    src = str(tmp_path / "in")
+    _items(spark, rows).coalesce(1).write.parquet(src)
+    stream = spark.readStream.schema(spark.read.parquet(src).schema).parquet(src)
+    out = str(tmp_path / "out")
+    q = (windows.price_windows_stream(stream).writeStream.outputMode("append").format("parquet")
+         .option("path", out).option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = {(r.window_start, r.source_site): (r.sightings, r.priced) for r in spark.read.parquet(out).collect()}
+    on_time, late = windows.daily_price_windows(_items(spark, rows))
+    want = {(r.window_start, r.source_site): (r.sightings, r.priced) for r in on_time.collect()}
+    assert late.count() == 0
+    # windows still open under the watermark at the end of the input are not emitted yet
+    assert got and all(want[k] == v for k, v in got.items())
