@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vitrina import config
 from vitrina.functions.text import strip_ws
 from vitrina.operators import silver as silver_ops
-from vitrina.operators.gold import exact_mean, live_listings
+from vitrina.operators.gold import SEGMENT, exact_mean, live_listings, market_summary
 
 
 def brand_market_share(silver: DataFrame, as_of: datetime) -> DataFrame:
@@ -203,8 +203,6 @@ def field_completeness(silver: DataFrame) -> DataFrame:
 def listing_price_bands(silver: DataFrame, as_of: datetime) -> DataFrame:
     """Live listings per segment and site below, within and above the
     pricing band around their segment's market mean."""
-    from vitrina.operators.gold import SEGMENT, market_summary
-
     market = market_summary(silver, as_of).select(*SEGMENT, F.col("avg_price").alias("_mkt"))
     rows = live_listings(silver, as_of).join(market, SEGMENT, "inner")
     price, mkt = F.col("price_usd"), F.col("_mkt")
@@ -220,8 +218,6 @@ def site_price_index(silver: DataFrame, as_of: datetime) -> DataFrame:
     """Per site, the median and mean ratio of live asking prices to their
     segment's market mean (1.0 = at market), over segments the market
     summary reports."""
-    from vitrina.operators.gold import SEGMENT, market_summary
-
     market = market_summary(silver, as_of).select(*SEGMENT, F.col("avg_price").alias("_mkt"))
     rows = live_listings(silver, as_of).join(market, SEGMENT, "inner").withColumn(
         "_ratio", F.try_divide(F.col("price_usd").cast("double"), F.col("_mkt").cast("double"))
