@@ -145,3 +145,37 @@ def test_price_window_stream_matches_batch_without_late_rows(spark, tmp_path):
     assert late.count() == 0
     # windows still open under the watermark at the end of the input are not emitted yet
     assert got and all(want[k] == v for k, v in got.items())
+
+
+def test_identity_clusters_match_sql_on_random_graphs(spark):
+    # made-up sightings: a long chain of shared fingerprints, random extra links,
+    # URLs with no fingerprint and repeated sightings
+    import random
+
+    import duckdb
+
+    from vitrina import checksql
+
+    rnd = random.Random(7)
+    rows, n = [], 0
+
+    def add(url, site, fp):
+        nonlocal n
+        n += 1
+        rows.append((n, site, url, '{"dedup_hash": %s}' % (f'"{fp}"' if fp is not None else "null")))
+
+    for i in range(40):
+        add(f"https://a.example/chain/{i:02d}", f"s{i % 3}", f"c{i}")
+        add(f"https://a.example/chain/{i:02d}", f"s{i % 3}", f"c{i + 1}")
+    for i in range(60):
+        add(f"https://b.example/{rnd.randrange(30)}", f"s{rnd.randrange(4)}", f"r{rnd.randrange(25)}")
+    add("https://b.example/none", "s1", None)
+    add("https://b.example/empty", "s2", "")
+    bronze = spark.createDataFrame(rows, "id bigint, source_site string, source_url string, raw_data string")
+    got = sorted(tuple(r) for r in identity.vehicle_identity_clusters(bronze).collect())
+    con = duckdb.connect()
+    con.execute("CREATE TABLE bronze_listings (id BIGINT, source_site VARCHAR, source_url VARCHAR, raw_data VARCHAR)")
+    con.executemany("INSERT INTO bronze_listings VALUES (?, ?, ?, ?)", rows)
+    want = sorted(tuple(r) for r in con.sql(checksql.statement("vehicle_identity_clusters")).fetchall())
+    assert got == want
+    assert max(r[2] for r in got) >= 40

@@ -20,7 +20,7 @@ def fingerprint_pairs(bronze: DataFrame) -> DataFrame:
     fp = F.coalesce(
         F.get_json_object("raw_data", "$.dedup_hash"), F.get_json_object("raw_data", "$.extra_data.dedup_hash")
     )
-    return bronze.select("source_url", fp.alias("fp")).filter(F.col("fp").isNotNull() & (F.col("fp") != "")).distinct()
+    return bronze.select("source_url", fp.alias("fp")).filter(F.col("fp").isNotNull()).distinct()
 
 
 def connected_labels(pairs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
