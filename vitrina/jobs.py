@@ -32,6 +32,12 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
+def _wide(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A table whose rows each get heavy narrow work (every field parsed, the
+    JSON payload read, or the page parsed), spread over all cores if small."""
+    return read_table(spark, base, name, spread=True)
+
+
 # ---- cleansing -----------------------------------------------------------
 
 def validate_items(spark, base):
@@ -63,7 +69,7 @@ def normalize_text(spark, base):
 
 
 def fingerprint_items(spark, base, as_of: datetime = CRAWL_END):
-    return cleanse.normalize_items(_t(spark, base, "raw_items"), as_of).select("ingest_seq", "dedup_hash")
+    return cleanse.normalize_items(_wide(spark, base, "raw_items"), as_of).select("ingest_seq", "dedup_hash")
 
 
 def _flat(df: DataFrame) -> DataFrame:
@@ -81,7 +87,7 @@ def _flat(df: DataFrame) -> DataFrame:
 
 
 def cleanse_items(spark, base, as_of: datetime = CRAWL_END):
-    return _flat(cleanse.cleanse_items(_t(spark, base, "raw_items"), as_of))
+    return _flat(cleanse.cleanse_items(_wide(spark, base, "raw_items"), as_of))
 
 
 def rejected_items_report(spark, base):
@@ -135,7 +141,7 @@ FRESHNESS_AS_OF = utc(2024, 3, 22)
 
 
 def bronze_pack(spark, base, as_of: datetime = CRAWL_END):
-    return bronze.bronze_pack(cleanse.cleanse_items(_t(spark, base, "raw_items"), as_of))
+    return bronze.bronze_pack(cleanse.cleanse_items(_wide(spark, base, "raw_items"), as_of))
 
 
 def bronze_daily_upsert(spark, base, batch_start: datetime = BRONZE_BATCH_START):
@@ -145,11 +151,11 @@ def bronze_daily_upsert(spark, base, batch_start: datetime = BRONZE_BATCH_START)
 
 
 def item_batch_ingest(spark, base, as_of: datetime = CRAWL_END):
-    return ingest.ingest_items(_t(spark, base, "raw_items"), _t(spark, base, "bronze_listings"), as_of).bronze
+    return ingest.ingest_items(_wide(spark, base, "raw_items"), _t(spark, base, "bronze_listings"), as_of).bronze
 
 
 def stored_pages_ingest(spark, base, as_of: datetime = CRAWL_END):
-    return ingest.ingest_pages(_t(spark, base, "listing_pages"), _t(spark, base, "bronze_listings"), as_of).bronze
+    return ingest.ingest_pages(_wide(spark, base, "listing_pages"), _t(spark, base, "bronze_listings"), as_of).bronze
 
 
 def incremental_scan(spark, base):
@@ -163,7 +169,7 @@ def brand_seed_load(spark, base):
 # ---- silver ----------------------------------------------------------------
 
 def typed_listings(spark, base):
-    return silver.typed_listings(_t(spark, base, "bronze_listings")).select(
+    return silver.typed_listings(_wide(spark, base, "bronze_listings")).select(
         "id", "source_url", "scraped_at", "brand", "model", "year", "price_usd", "mileage_km", "transmission",
         "body_type", "fuel_type", "color", "doors", "condition", "location_city", "location_province",
         "seller_name", "title", "description", "dedup_hash",
@@ -171,12 +177,12 @@ def typed_listings(spark, base):
 
 
 def brand_lookup_join(spark, base):
-    typed = silver.typed_listings(_t(spark, base, "bronze_listings"))
+    typed = silver.typed_listings(_wide(spark, base, "bronze_listings"))
     return silver.brand_lookup_join(typed, _t(spark, base, "brand_aliases")).select("id", "brand")
 
 
 def clean_models(spark, base):
-    return silver.clean_models(silver.typed_listings(_t(spark, base, "bronze_listings"))).select("id", "model")
+    return silver.clean_models(silver.typed_listings(_wide(spark, base, "bronze_listings"))).select("id", "model")
 
 
 def latest_per_listing(spark, base):
@@ -184,12 +190,12 @@ def latest_per_listing(spark, base):
 
 
 def quality_filter(spark, base, as_of: datetime = CRAWL_END):
-    return silver.quality_filter(silver.typed_listings(_t(spark, base, "bronze_listings")), as_of).select("id")
+    return silver.quality_filter(silver.typed_listings(_wide(spark, base, "bronze_listings")), as_of).select("id")
 
 
 def listing_lifecycle(spark, base, as_of: datetime = CRAWL_END):
     stored = _t(spark, base, "silver_listings")
-    batch = bronze.incremental_scan(_t(spark, base, "bronze_listings"), stored)
+    batch = bronze.incremental_scan(_wide(spark, base, "bronze_listings"), stored)
     rows = silver.refreshed_rows(batch, stored, _t(spark, base, "brand_aliases"), as_of)
     return rows.select("source_url", "listing_id", "first_seen_at", "last_seen_at", "days_on_market",
                        "is_active", "deactivated_at", "doors")
@@ -197,14 +203,14 @@ def listing_lifecycle(spark, base, as_of: datetime = CRAWL_END):
 
 def silver_merge(spark, base, as_of: datetime = CRAWL_END):
     stored = _t(spark, base, "silver_listings")
-    batch = bronze.incremental_scan(_t(spark, base, "bronze_listings"), stored)
+    batch = bronze.incremental_scan(_wide(spark, base, "bronze_listings"), stored)
     rows = silver.refreshed_rows(batch, stored, _t(spark, base, "brand_aliases"), as_of)
     return silver.silver_merge(stored, rows)
 
 
 def silver_daily_refresh(spark, base, as_of: datetime = CRAWL_END):
     return refresh.refresh_silver(
-        _t(spark, base, "bronze_listings"), _t(spark, base, "silver_listings"), _t(spark, base, "brand_aliases"), as_of
+        _wide(spark, base, "bronze_listings"), _t(spark, base, "silver_listings"), _t(spark, base, "brand_aliases"), as_of
     )
 
 
@@ -215,7 +221,7 @@ def expire_listings(spark, base, as_of: datetime = REPORT_AS_OF):
 
 
 def price_history(spark, base):
-    return silver.price_history(_t(spark, base, "bronze_listings")).drop("source_url")
+    return silver.price_history(_wide(spark, base, "bronze_listings")).drop("source_url")
 
 
 def repair_listings(spark, base, as_of: datetime = CRAWL_END):
@@ -258,7 +264,7 @@ def depreciation_curve(spark, base, as_of: datetime = REPORT_AS_OF):
 
 
 def price_drop_alerts(spark, base):
-    return market.price_drop_alerts(_t(spark, base, "bronze_listings"))
+    return market.price_drop_alerts(_wide(spark, base, "bronze_listings"))
 
 
 def cross_site_duplicates(spark, base):
@@ -278,7 +284,7 @@ def excluded_city_leaks(spark, base):
 
 
 def segment_price_changes(spark, base):
-    return market.segment_price_changes(_t(spark, base, "bronze_listings"))
+    return market.segment_price_changes(_wide(spark, base, "bronze_listings"))
 
 
 def seller_site_overlap(spark, base, as_of: datetime = REPORT_AS_OF):
@@ -286,7 +292,7 @@ def seller_site_overlap(spark, base, as_of: datetime = REPORT_AS_OF):
 
 
 def rolling_segment_price(spark, base):
-    return market.rolling_segment_price(_t(spark, base, "bronze_listings"))
+    return market.rolling_segment_price(_wide(spark, base, "bronze_listings"))
 
 
 def field_completeness(spark, base):
@@ -353,7 +359,7 @@ def unseen_listings(spark, base, as_of: datetime = LINKS_AS_OF):
 
 
 def jsonld_entities(spark, base):
-    return extract.jsonld_entities(_t(spark, base, "listing_pages"))
+    return extract.jsonld_entities(_wide(spark, base, "listing_pages"))
 
 
 def og_title_facts(spark, base):
@@ -361,27 +367,27 @@ def og_title_facts(spark, base):
 
 
 def spec_maps(spark, base):
-    return _flat(extract.spec_maps(_t(spark, base, "listing_pages")))
+    return _flat(extract.spec_maps(_wide(spark, base, "listing_pages")))
 
 
 def page_text(spark, base):
-    return extract.page_text(_t(spark, base, "listing_pages"))
+    return extract.page_text(_wide(spark, base, "listing_pages"))
 
 
 def listing_cards(spark, base):
-    return extract.listing_cards(_t(spark, base, "listing_pages"))
+    return extract.listing_cards(_wide(spark, base, "listing_pages"))
 
 
 def card_fields(spark, base):
-    return extract.card_fields(_t(spark, base, "listing_pages"))
+    return extract.card_fields(_wide(spark, base, "listing_pages"))
 
 
 def marketplace_items(spark, base):
-    return _flat(extract.marketplace_items(_t(spark, base, "listing_pages")))
+    return _flat(extract.marketplace_items(_wide(spark, base, "listing_pages")))
 
 
 def dealer_items(spark, base):
-    return _flat(extract.dealer_items(_t(spark, base, "listing_pages")))
+    return _flat(extract.dealer_items(_wide(spark, base, "listing_pages")))
 
 
 # ---- streaming, sketches, identity, models ---------------------------------------

@@ -39,7 +39,33 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Lazy scan of table `name` under `base`."""
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = False) -> DataFrame:
+    """Lazy scan of table `name` under `base`.
+
+    With `spread`, a scan that yields fewer splits than the session has cores
+    is dealt round-robin over all cores (see `spread_small_scan`).
+    """
     prepare_session(spark)
-    return spark.read.parquet(table_path(base, name))
+    df = spark.read.parquet(table_path(base, name))
+    return spread_small_scan(df) if spread else df
+
+
+def spread_small_scan(scan: DataFrame) -> DataFrame:
+    """`scan` repartitioned round-robin over every core when it has fewer splits.
+
+    Parquet files split only at row-group boundaries, so a small table written
+    as one row group is read by a single task, and the per-row work after it
+    (text parsing, JSON reading, the DOM pass) would run on one core.  Fewer
+    splits than cores only happens when the table is smaller than cores times
+    the split size, so the extra exchange moves a bounded amount of data; a
+    large table already has many splits and is returned unchanged.  Filters
+    and column pruning still reach the scan through the exchange, and a
+    round-robin exchange is retried deterministically if an executor is lost.
+
+    `scan` must be a bare file scan: counting its splits plans it without
+    running anything.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores)
