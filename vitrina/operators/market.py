@@ -60,18 +60,28 @@ def price_drop_alerts(bronze: DataFrame, min_cut_pct: float = 10.0) -> DataFrame
 
 
 def cross_site_duplicates(silver: DataFrame) -> DataFrame:
-    """Fingerprints of active listings found on two or more sites."""
+    """Fingerprints of active listings found on two or more sites.
+
+    Two passes, so that URL lists are only gathered where they are reported:
+    first per-fingerprint statistics over short columns (site counts from
+    distinct (fingerprint, site) pairs, combined inside each task before the
+    shuffle), then the URLs of the qualifying fingerprints only, reached by
+    joining the rows to those statistics.  Most fingerprints appear on one
+    site and never move their URLs.
+    """
     rows = silver.filter(F.col("is_active") & F.col("dedup_hash").isNotNull())
-    agg = rows.groupBy("dedup_hash").agg(
-        F.size(F.collect_set("source_site")).cast("bigint").alias("sites"),
-        F.count(F.lit(1)).alias("listings"),
-        F.min("price_usd").alias("min_price"),
-        F.max("price_usd").alias("max_price"),
-        F.collect_list("source_url").alias("_urls"),
+    per_site = rows.groupBy("dedup_hash", "source_site").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("price_usd").alias("_lo"), F.max("price_usd").alias("_hi")
+    )
+    stats = per_site.groupBy("dedup_hash").agg(
+        F.count(F.lit(1)).alias("sites"),
+        F.sum("_n").alias("listings"),
+        F.min("_lo").alias("min_price"),
+        F.max("_hi").alias("max_price"),
     ).filter(F.col("sites") >= 2)
-    return agg.select(
-        "dedup_hash", "sites", "listings", "min_price", "max_price",
-        F.array_join(F.array_sort("_urls"), " ").alias("urls"),
+    keys = ["dedup_hash", "sites", "listings", "min_price", "max_price"]
+    return rows.select("dedup_hash", "source_url").join(stats, "dedup_hash").groupBy(*keys).agg(
+        F.array_join(F.array_sort(F.collect_list("source_url")), " ").alias("urls")
     )
 
 
