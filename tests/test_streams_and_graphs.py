@@ -2,6 +2,7 @@
 arrival-order watermark, each against a brute-force or batch version."""
 
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,10 +48,18 @@ def test_bronze_stream_survives_restart(spark, tmp_path):
     out, ck, quarantine = str(tmp_path / "out"), str(tmp_path / "ck"), str(tmp_path / "q")
     for q in stream_items.run_bronze_stream(spark, src, out, quarantine, ck):
         q.awaitTermination()
+    def day_files():
+        return {d.name: sorted(f.name for f in d.iterdir()) for d in Path(out).iterdir() if d.name.startswith("scrape_date=")}
+    before = day_files()
     _items(spark, second).coalesce(1).write.mode("append").parquet(src)
     for q in stream_items.run_bronze_stream(spark, src, out, quarantine, ck):
         q.awaitTermination()
-    got = sorted(map(tuple, stream_items.latest_result(spark, out).collect()))
+    got = sorted(map(tuple, stream_items.bronze_stream_table(spark, out).collect()))
+    # days the second batch does not touch keep their files
+    second_days = {f"scrape_date={r[5].date()}" for r in second}
+    after = day_files()
+    untouched = set(before) - second_days
+    assert untouched and all(after[d] == before[d] for d in untouched)
     batch = stream_items.bronze_day_state(_items(spark, rows).filter(F.col("source_url").startswith("http")))
     assert got == sorted(map(tuple, batch.collect()))
     assert spark.read.parquet(quarantine).count() == 1

@@ -37,7 +37,13 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
+def has_rows_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds any data file or partition folder
+    (names starting with `_` or `.` are bookkeeping and do not count)."""
+    return any(not n.startswith(("_", ".")) for n in _children(spark, path))
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created in the same run."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
@@ -60,7 +66,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     staged = spark.read.parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
-    _delete_own(spark, staging)
+    delete_own(spark, staging)
 
 
 def completed_versions(spark: SparkSession, root: str) -> list[str]:

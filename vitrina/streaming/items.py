@@ -6,14 +6,19 @@ after a stop, so a restart neither loses nor doubles rows.  Aggregates are
 order-independent (`min_by` / `max_by` on arrival number, counts, min/max),
 so results do not depend on how the stream is cut into micro-batches.
 
-Results are kept as a versioned table: every micro-batch publishes version
-`epoch=<n>` = previous version with the changed keys replaced.  A replayed
-epoch rebuilds the same version from the same predecessor, so the sink is
+The bronze stream keeps a table partitioned by UTC day: each micro-batch reads
+and rewrites only the days it touches, replacing the changed (URL, day) rows
+(staged first, then swapped in by a dynamic partition overwrite).  The
+listing-state stream keeps a versioned table: every micro-batch publishes
+version `epoch=<n>` = previous version with the changed keys replaced.  In
+both, a replayed epoch writes the same rows again, so the sinks are
 idempotent.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +41,33 @@ def _versioned_upsert(root: str, keys: list[str]):
     return write
 
 
+def _day_partition_upsert(table: str, keys: list[str]):
+    """A foreachBatch function replacing the changed rows of `keys` inside the
+    `scrape_date` partitions a micro-batch touches; other days are neither
+    read nor written.
+
+    The micro-batch is first landed in a folder of its own under the table
+    (readers skip names starting with `_`), so the stateful plan behind it runs
+    once; the merge reads the landed rows, and the folder is removed after.
+    """
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        incoming = f"{table.rstrip('/')}/_incoming/{uuid.uuid4().hex}"
+        batch.write.parquet(incoming)
+        rows = spark.read.schema(batch.schema).parquet(incoming)
+        # the touched days form a calendar, bounded by the micro-batch's time span
+        days = [r[0] for r in rows.select("scrape_date").distinct().collect()]
+        if days:
+            if storage.has_rows_folder(spark, table):
+                stored = spark.read.parquet(table).filter(F.col("scrape_date").isin(days))
+                merged = stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+            else:
+                merged = rows
+            storage.overwrite_partitions(merged, table, "scrape_date")
+        storage.delete_own(spark, incoming)
+    return write
+
+
 def _item_stream(spark: SparkSession, items_path: str, schema, files_per_trigger: int | None) -> DataFrame:
     """Stream the Parquet files of `items_path`: a folder, or one file (then
     its folder is watched for files of that name)."""
@@ -74,10 +106,11 @@ def listing_state(accepted: DataFrame) -> DataFrame:
     )
 
 
-def run_bronze_stream(spark: SparkSession, items_dir: str, out_root: str, quarantine_dir: str,
+def run_bronze_stream(spark: SparkSession, items_dir: str, out_table: str, quarantine_dir: str,
                       checkpoint_root: str, files_per_trigger: int | None = None,
                       available_now: bool = True):
-    """Start the streaming bronze upsert; returns the two started queries."""
+    """Start the streaming bronze upsert into the day-partitioned `out_table`;
+    returns the two started queries."""
     schema = spark.read.parquet(items_dir).schema
     tagged = cleanse.validate_items(_item_stream(spark, items_dir, schema, files_per_trigger))
     accepted = tagged.filter("is_valid")
@@ -86,7 +119,7 @@ def run_bronze_stream(spark: SparkSession, items_dir: str, out_root: str, quaran
     q_reject = (rejected.writeStream.format("parquet").option("path", quarantine_dir)
                 .option("checkpointLocation", f"{checkpoint_root}/quarantine").trigger(**trig).start())
     q_state = (bronze_day_state(accepted).writeStream.outputMode("update")
-               .foreachBatch(_versioned_upsert(out_root, ["source_url", "scrape_date"]))
+               .foreachBatch(_day_partition_upsert(out_table, ["source_url", "scrape_date"]))
                .option("checkpointLocation", f"{checkpoint_root}/state").trigger(**trig).start())
     return q_state, q_reject
 
@@ -101,6 +134,15 @@ def run_listing_state_stream(spark: SparkSession, items_dir: str, out_root: str,
             .option("checkpointLocation", f"{checkpoint_root}/state").trigger(**trig).start())
 
 
+BRONZE_STATE_COLUMNS = ["source_url", "scrape_date", "scraped_at", "scrape_run_id", "spider_version",
+                        "first_seq", "last_seq", "sightings"]
+
+
+def bronze_stream_table(spark: SparkSession, table: str) -> DataFrame:
+    """The day-partitioned table kept by the bronze stream."""
+    return spark.read.parquet(table).select(*BRONZE_STATE_COLUMNS)
+
+
 def latest_result(spark: SparkSession, out_root: str) -> DataFrame:
     path = storage.latest_version_path(spark, out_root)
     if path is None:
@@ -124,7 +166,7 @@ def streaming_bronze_upsert(spark: SparkSession, items_dir: str) -> DataFrame:
                                           f"{scratch}/checkpoints")
     q_state.awaitTermination()
     q_reject.awaitTermination()
-    return latest_result(spark, f"{scratch}/state_table")
+    return bronze_stream_table(spark, f"{scratch}/state_table")
 
 
 def streaming_listing_state(spark: SparkSession, items_dir: str) -> DataFrame:
