@@ -14,7 +14,8 @@ WITH t AS (
            round((price - prev) * 100 / nullif(prev, 0), 2) AS pct
     FROM s WHERE n > 1 AND price IS DISTINCT FROM prev
 ), b AS (
-    SELECT source_url, arg_max(brand, (scraped_at, id)) AS brand FROM t GROUP BY source_url
+    -- the brand of the latest row, null included (a struct is never null)
+    SELECT source_url, arg_max({'brand': brand}, (scraped_at, id)).brand AS brand FROM t GROUP BY source_url
 )
 SELECT b.brand, count(*) AS changes, count(DISTINCT lid) AS listings_changed,
        count(*) FILTER (WHERE amount < 0) AS cuts, round(avg(pct), 2)::DECIMAL(12,2) AS avg_change_pct
