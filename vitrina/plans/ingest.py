@@ -32,8 +32,10 @@ def ingest_items(items: DataFrame, existing: DataFrame, as_of: datetime) -> Inge
     cleaned = cleanse.normalize_items(valid, as_of)
     max_id = existing.agg(F.max("id")).first()[0] or 0
     packed = bronze_ops.bronze_pack(cleaned, max_id)
-    # the touched days form a calendar, bounded by the batch's time span
-    days = [r[0] for r in packed.select("scrape_date").distinct().collect()]
+    # the touched days form a calendar, bounded by the batch's time span; they
+    # are the UTC days of the accepted items' times, read from those columns
+    # alone rather than from the cleansed rows
+    days = [r[0] for r in valid.select(F.to_date("scraped_at").alias("d")).distinct().collect()]
     in_days = F.col("scrape_date").isin(days)
     touched = bronze_ops.upsert_items(existing.filter(in_days), packed)
     whole = existing.filter(~in_days | F.col("scrape_date").isNull()).select(*bronze_ops.BRONZE_COLUMNS)
