@@ -188,3 +188,18 @@ def test_identity_clusters_match_sql_on_random_graphs(spark):
     want = sorted(tuple(r) for r in con.sql(checksql.statement("vehicle_identity_clusters")).fetchall())
     assert got == want
     assert max(r[2] for r in got) >= 40
+
+
+def test_listing_state_stream_survives_restart(spark, tmp_path):
+    rows = _stream_rows()
+    src = str(tmp_path / "in")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    for part in (rows[: len(rows) // 3], rows[len(rows) // 3:]):
+        _items(spark, part).coalesce(1).write.mode("append").parquet(src)
+        stream_items.run_listing_state_stream(spark, src, out, ck).awaitTermination()
+    got = sorted(map(tuple, stream_items.newest_per_key(spark, out, ["source_url"]).collect()))
+    want = stream_items.listing_state(_items(spark, rows).filter(F.col("source_url").startswith("http")))
+    assert got == sorted(map(tuple, want.collect()))
+    # each run appended only its own changed keys
+    epochs = spark.read.parquet(out).groupBy("epoch").count().collect()
+    assert len(epochs) == 2 and sum(r["count"] for r in epochs) < 2 * len(want.collect())

@@ -9,10 +9,10 @@ so results do not depend on how the stream is cut into micro-batches.
 The bronze stream keeps a table partitioned by UTC day: each micro-batch reads
 and rewrites only the days it touches, replacing the changed (URL, day) rows
 (staged first, then swapped in by a dynamic partition overwrite).  The
-listing-state stream keeps a versioned table: every micro-batch publishes
-version `epoch=<n>` = previous version with the changed keys replaced.  In
-both, a replayed epoch writes the same rows again, so the sinks are
-idempotent.
+listing-state stream appends each micro-batch's changed keys as partition
+`epoch=<n>`, and readers take each key's newest epoch, so a trigger writes
+only what changed.  In both, a replayed epoch writes the same rows again, so
+the sinks are idempotent.
 """
 
 from __future__ import annotations
@@ -26,21 +26,26 @@ from vitrina.operators import cleanse
 from vitrina.sources import storage
 
 
-def _versioned_upsert(root: str, keys: list[str]):
-    """A foreachBatch function merging changed rows into versions under root."""
+def _epoch_append(root: str):
+    """A foreachBatch function appending a micro-batch's changed rows as the
+    partition `epoch=<n>` under root.  Update-mode aggregates emit the whole
+    new state of each changed key, so the newest epoch of a key is its state;
+    a replayed epoch overwrites its own partition with the same rows."""
     def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        name = f"epoch={epoch:012d}"
-        earlier = [v for v in storage.completed_versions(spark, root) if v < name]
-        if earlier:
-            previous = spark.read.parquet(f"{root.rstrip('/')}/{earlier[-1]}")
-            merged = previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        else:
-            merged = batch
-        storage.publish_version(merged, root, name)
+        (batch.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(root))
     return write
 
 
+def newest_per_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """The state table: the row of each key from its newest epoch.  The
+    choice is a grouped `max_by`, combined inside each task before the
+    shuffle."""
+    log = spark.read.parquet(root)
+    cols = [c for c in log.columns if c not in keys and c != "epoch"]
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*cols), "epoch").alias("_s")).select(*keys, "_s.*")
+
+
 def _day_partition_upsert(table: str, keys: list[str]):
     """A foreachBatch function replacing the changed rows of `keys` inside the
     `scrape_date` partitions a micro-batch touches; other days are neither
@@ -130,7 +135,7 @@ def run_listing_state_stream(spark: SparkSession, items_dir: str, out_root: str,
     tagged = cleanse.validate_items(_item_stream(spark, items_dir, schema, files_per_trigger))
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return (listing_state(tagged.filter("is_valid")).writeStream.outputMode("update")
-            .foreachBatch(_versioned_upsert(out_root, ["source_url"]))
+            .foreachBatch(_epoch_append(out_root))
             .option("checkpointLocation", f"{checkpoint_root}/state").trigger(**trig).start())
 
 
@@ -143,13 +148,6 @@ def bronze_stream_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*BRONZE_STATE_COLUMNS)
 
 
-def latest_result(spark: SparkSession, out_root: str) -> DataFrame:
-    path = storage.latest_version_path(spark, out_root)
-    if path is None:
-        raise RuntimeError(f"no completed version under {out_root}")
-    return spark.read.parquet(path)
-
-
 def with_activity(state: DataFrame, window_days: int = 7) -> DataFrame:
     """Mark adverts active when last seen within `window_days` of the newest
     sighting of all (event time, not processing time)."""
@@ -173,4 +171,4 @@ def streaming_listing_state(spark: SparkSession, items_dir: str) -> DataFrame:
     scratch = storage.scratch_folder(spark, "streaming_listing_state")
     q = run_listing_state_stream(spark, items_dir, f"{scratch}/state_table", f"{scratch}/checkpoints")
     q.awaitTermination()
-    return with_activity(latest_result(spark, f"{scratch}/state_table"))
+    return with_activity(newest_per_key(spark, f"{scratch}/state_table", ["source_url"]))
