@@ -60,3 +60,24 @@ def test_high_water_mark_reaches_scan(spark, base):
     plan = _plan(jobs.incremental_scan(spark, base))
     scan = [line for line in plan.splitlines() if "FileScan" in line and "bronze" in line.lower() or "scraped_at" in line]
     assert any("scrape_date" in line and "scraped_at" in line for line in scan)
+
+
+def test_small_scans_are_spread_and_large_ones_left_alone(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from vitrina.sources.tables import read_table
+
+    cores = spark.sparkContext.defaultParallelism
+    base = str(tmp_path)
+    rows = spark.range(4000).select(F.col("id").alias("ingest_seq"), (F.col("id") % 7).cast("string").alias("v"))
+    rows.coalesce(1).write.parquet(f"{base}/one_file.parquet")
+    rows.repartition(cores * 2).write.parquet(f"{base}/many_files.parquet")
+
+    small = read_table(spark, base, "one_file", spread=True).filter(F.col("v") == "3")
+    plan = _plan(small)
+    assert "RoundRobinPartitioning" in plan
+    assert "PushedFilters: [IsNotNull(v), EqualTo(v,3)]" in plan
+    assert small.count() == rows.filter(F.col("v") == "3").count()
+
+    large = read_table(spark, base, "many_files", spread=True)
+    assert "RoundRobinPartitioning" not in _plan(large)
