@@ -203,3 +203,18 @@ def test_listing_state_stream_survives_restart(spark, tmp_path):
     # each run appended only its own changed keys
     epochs = spark.read.parquet(out).groupBy("epoch").count().collect()
     assert len(epochs) == 2 and sum(r["count"] for r in epochs) < 2 * len(want.collect())
+
+
+def test_listing_state_compaction_keeps_the_state(spark, tmp_path):
+    rows = _stream_rows()
+    src = str(tmp_path / "in")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    thirds = [rows[: len(rows) // 3], rows[len(rows) // 3: 2 * len(rows) // 3], rows[2 * len(rows) // 3:]]
+    for i, part in enumerate(thirds):
+        _items(spark, part).coalesce(1).write.mode("append").parquet(src)
+        stream_items.run_listing_state_stream(spark, src, out, ck).awaitTermination()
+        if i == 1:
+            assert stream_items.compact_state(spark, out, ["source_url"]).endswith("upto=000000000001")
+    got = sorted(map(tuple, stream_items.newest_per_key(spark, out, ["source_url"]).collect()))
+    want = stream_items.listing_state(_items(spark, rows).filter(F.col("source_url").startswith("http")))
+    assert got == sorted(map(tuple, want.collect()))

@@ -37,15 +37,40 @@ def _epoch_append(root: str):
     return write
 
 
+def _snapshots(root: str) -> str:
+    return f"{root.rstrip('/')}/_snapshots"
+
+
 def newest_per_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """The state table: the row of each key from its newest epoch.  The
-    choice is a grouped `max_by`, combined inside each task before the
-    shuffle."""
+    """The state table: the row of each key from its newest epoch.
+
+    Reading starts from the newest complete snapshot written by
+    `compact_state` (if any) and adds only the epochs after it, pruned by
+    partition.  The choice is a grouped `max_by`, combined inside each task
+    before the shuffle.
+    """
     log = spark.read.parquet(root)
+    snaps = storage.completed_versions(spark, _snapshots(root))
+    if snaps:
+        upto = int(snaps[-1].split("=", 1)[1])
+        snap = spark.read.parquet(f"{_snapshots(root)}/{snaps[-1]}").withColumn("epoch", F.lit(upto).cast("bigint"))
+        log = snap.unionByName(log.filter(F.col("epoch") > upto))
     cols = [c for c in log.columns if c not in keys and c != "epoch"]
     return log.groupBy(*keys).agg(F.max_by(F.struct(*cols), "epoch").alias("_s")).select(*keys, "_s.*")
 
 
+def compact_state(spark: SparkSession, root: str, keys: list[str]) -> str | None:
+    """Write the current state as a snapshot covering every epoch so far, so
+    later reads start from it instead of the whole log.  The snapshot counts
+    once its `_SUCCESS` marker exists; a stop mid-write leaves the previous
+    one in use.  Returns the snapshot path, or None when there is no log."""
+    if not storage.has_rows_folder(spark, root):
+        return None
+    upto = spark.read.parquet(root).agg(F.max("epoch")).first()[0]
+    state = newest_per_key(spark, root, keys)
+    return storage.publish_version(state, _snapshots(root), f"upto={upto:012d}")
+
+
 def _day_partition_upsert(table: str, keys: list[str]):
     """A foreachBatch function replacing the changed rows of `keys` inside the
     `scrape_date` partitions a micro-batch touches; other days are neither
