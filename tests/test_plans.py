@@ -81,3 +81,10 @@ def test_small_scans_are_spread_and_large_ones_left_alone(spark, tmp_path):
 
     large = read_table(spark, base, "many_files", spread=True)
     assert "RoundRobinPartitioning" not in _plan(large)
+
+
+def test_heavy_hitters_scan_the_items_once(spark, base):
+    df = jobs.heavy_hitter_sellers(spark, base)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan

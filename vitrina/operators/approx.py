@@ -50,10 +50,12 @@ def approx_distinct_sellers(silver: DataFrame) -> DataFrame:
 def heavy_hitter_sellers(items: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Sellers holding at least `min_share` of all non-empty seller sightings.
 
-    Counts are combined inside each task before the shuffle (so a hot seller
-    is one partial count per task), and the total is one scalar aggregate.
+    One pass over the items: counts are combined inside each task before the
+    shuffle (so a hot seller is one partial count per task), and the total is
+    a scalar subquery over those same counts, which reads the shuffle the
+    counts already wrote instead of scanning the items again.
     """
     sellers = items.select("seller_name").filter(F.col("seller_name").isNotNull() & (F.col("seller_name") != ""))
-    total = sellers.count()
     counts = sellers.groupBy("seller_name").agg(F.count(F.lit(1)).alias("sightings"))
-    return counts.filter(F.col("sightings") >= F.lit(min_share * total))
+    total = counts.agg(F.sum("sightings")).scalar()
+    return counts.filter(F.col("sightings") >= F.lit(min_share) * total)
