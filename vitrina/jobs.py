@@ -247,7 +247,7 @@ def gold_refresh(spark, base, as_of: datetime = REPORT_AS_OF):
 
 def daily_flow_run(spark, base, as_of: datetime = CRAWL_END):
     return refresh.daily_flow(
-        run_logs=_t(spark, base, "run_logs"), bronze=_t(spark, base, "bronze_listings"),
+        run_logs=_t(spark, base, "run_logs"), bronze=_wide(spark, base, "bronze_listings"),
         silver=_t(spark, base, "silver_listings"), aliases=_t(spark, base, "brand_aliases"),
         runs=_t(spark, base, "scrape_runs"), as_of=as_of,
     ).summary
