@@ -295,6 +295,10 @@ def rolling_segment_price(spark, base):
     return market.rolling_segment_price(_wide(spark, base, "bronze_listings"))
 
 
+def inventory_age_mix(spark, base, as_of: datetime = REPORT_AS_OF):
+    return market.inventory_age_mix(_t(spark, base, "silver_listings"), as_of)
+
+
 def field_completeness(spark, base):
     return market.field_completeness(_t(spark, base, "silver_listings"))
 

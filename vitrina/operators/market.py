@@ -237,3 +237,34 @@ def site_price_index(silver: DataFrame, as_of: datetime) -> DataFrame:
         F.round(F.percentile("_ratio", 0.5), 4).alias("median_ratio"),
         F.round(F.avg("_ratio"), 4).alias("mean_ratio"),
     )
+
+
+# Inventory age bands: (largest age in whole days since first seen, label);
+# older stock falls in the open last band.
+AGE_BANDS = [(7, "0-7"), (30, "8-30"), (60, "31-60")]
+OPEN_AGE_BAND = "61+"
+
+
+def inventory_age_mix(silver: DataFrame, as_of: datetime) -> DataFrame:
+    """Live listings per site by how long ago they were first seen: each age
+    band's count, its share of the site's live listings and its median
+    asking price.  A site heavy in old bands carries stale stock.
+
+    One grouping on (site, band); the site totals are a window over those
+    few grouped rows.
+    """
+    age = silver_ops.whole_days(F.col("first_seen_at"), F.lit(as_of).cast("timestamp"))
+    band = None
+    for limit, label in AGE_BANDS:
+        band = F.when(age <= limit, F.lit(label)) if band is None else band.when(age <= limit, F.lit(label))
+    band = band.otherwise(F.lit(OPEN_AGE_BAND))
+    counts = live_listings(silver, as_of).groupBy("source_site", band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.percentile(F.col("price_usd").cast("double"), 0.5).alias("_median"),
+    )
+    site_total = F.sum("listings").over(Window.partitionBy("source_site"))
+    return counts.select(
+        "source_site", "age_band", "listings",
+        F.round(F.col("listings").cast("double") * 100 / site_total, 1).alias("share_pct"),
+        F.round("_median", 0).cast("decimal(12,0)").alias("median_price"),
+    )
