@@ -29,7 +29,7 @@ REGISTERED = [
     "listing_lifecycle", "silver_merge", "expire_listings", "price_history", "repair_listings",
     "daily_price_windows", "rolling_segment_price", "listing_episodes", "approx_segment_median_price",
     "approx_distinct_sellers", "heavy_hitter_sellers", "listing_price_bands", "site_price_index",
-    "inventory_age_mix",
+    "inventory_age_mix", "price_cut_speed",
 ]
 
 

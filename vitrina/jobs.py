@@ -299,6 +299,10 @@ def inventory_age_mix(spark, base, as_of: datetime = REPORT_AS_OF):
     return market.inventory_age_mix(_t(spark, base, "silver_listings"), as_of)
 
 
+def price_cut_speed(spark, base):
+    return market.price_cut_speed(_wide(spark, base, "bronze_listings"))
+
+
 def field_completeness(spark, base):
     return market.field_completeness(_t(spark, base, "silver_listings"))
 

@@ -268,3 +268,41 @@ def inventory_age_mix(silver: DataFrame, as_of: datetime) -> DataFrame:
         F.round(F.col("listings").cast("double") * 100 / site_total, 1).alias("share_pct"),
         F.round("_median", 0).cast("decimal(12,0)").alias("median_price"),
     )
+
+
+def price_cut_speed(bronze: DataFrame) -> DataFrame:
+    """Per site, how soon sellers cut asking prices: adverts in the bronze
+    history, how many were cut at least once (and their share), the median
+    whole days from an advert's first sighting to its first cut, and the
+    mean size of that first cut in percent.
+
+    The price history is a window per advert over its daily sightings, so no
+    window grows beyond one advert's days; everything else is a grouping per
+    advert (combined inside each task before the shuffle) and then per site.
+    """
+    adverts = bronze.groupBy("source_url").agg(
+        F.min_by("source_site", F.struct("scraped_at", "id")).alias("source_site"),
+        F.min("scraped_at").alias("_first_seen"),
+    )
+    first_cuts = silver_ops.price_history(bronze).filter(F.col("change_amount") < 0).groupBy("source_url").agg(
+        F.min_by(F.struct("recorded_at", "change_pct"), "recorded_at").alias("_cut")
+    )
+    rows = adverts.join(first_cuts, "source_url", "left").select(
+        "source_site",
+        F.col("_cut").isNotNull().alias("_was_cut"),
+        silver_ops.whole_days(F.col("_first_seen"), F.col("_cut.recorded_at")).alias("_days"),
+        F.col("_cut.change_pct").alias("_pct"),
+    )
+    per_site = rows.groupBy("source_site").agg(
+        F.count(F.lit(1)).alias("adverts"),
+        F.count_if("_was_cut").alias("cut_adverts"),
+        F.percentile("_days", 0.5).alias("_median_days"),
+        F.sum("_pct").alias("_pct_sum"),
+        F.count("_pct").alias("_pct_n"),
+    )
+    return per_site.select(
+        "source_site", "adverts", "cut_adverts",
+        F.round(F.col("cut_adverts").cast("double") * 100 / F.col("adverts"), 1).alias("cut_share_pct"),
+        F.round("_median_days", 1).alias("median_days_to_first_cut"),
+        exact_mean(F.col("_pct_sum"), F.col("_pct_n"), 2, "decimal(12,2)").alias("avg_first_cut_pct"),
+    )
