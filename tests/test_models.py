@@ -58,3 +58,4 @@ def test_time_to_sell_auc_on_planted_signal(spark):
     data = scored.select(F.col("p_sold").alias("rawPrediction"), F.col("sold_30d").cast("double").alias("label"))
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(data)
     assert auc >= 0.55
+

@@ -103,3 +103,21 @@ def test_card_text(spark):
     df = spark.createDataFrame([("Kia Seltos 2024 automatica 59,352 km $18,995 $150/quincenal*",)], "t string")
     r = df.select(*[v.alias(k) for k, v in spec.items()]).first()
     assert (r.price_raw, r.mileage_raw, r.transmission) == ("$18,995", "59,352 km", "Automatico")
+
+
+def test_lexical_tail_matches_sorting(spark):
+    # made-up ids: random hex keys sharing prefixes, plus a null key
+    import random
+
+    from vitrina.operators.models import lexical_tail
+
+    rnd = random.Random(11)
+    keys = sorted({"%032x" % rnd.getrandbits(128) for _ in range(5000)})
+    rows = [(k,) for k in keys] + [(None,)]
+    df = spark.createDataFrame(rows, "listing_id string")
+    got = {r.listing_id: r.in_holdout for r in lexical_tail(df, "listing_id", 0.2).collect()}
+    total = len(rows)
+    keep = total - int(total * 0.8)
+    want = set(keys[-keep:])
+    assert len(got) == total
+    assert {k for k, v in got.items() if v} == want

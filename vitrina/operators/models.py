@@ -32,18 +32,22 @@ def lexical_tail(df: DataFrame, key: str, share: float) -> DataFrame:
     if keep <= 0:
         return df.withColumn("in_holdout", F.lit(False))
     prefix = F.substring(key, 1, PREFIX_LEN)
-    counts = sorted((r[0], r[1]) for r in df.groupBy(prefix.alias("p")).count().collect())
+    counts = sorted((r[0], r[1]) for r in df.groupBy(prefix.alias("p")).count().collect() if r[0] is not None)
     above, boundary, need = 0, None, keep
     for p, n in reversed(counts):
         if above + n >= keep:
             boundary, need = p, keep - above
             break
         above += n
+    # only the prefix that straddles the cut is ranked; every other row is
+    # decided by its prefix alone and never moves
     ranked = df.withColumn("_p", prefix)
+    outside = ranked.filter(~F.col("_p").eqNullSafe(boundary)).withColumn(
+        "in_holdout", F.coalesce(F.col("_p") > boundary, F.lit(False))
+    )
     inner = Window.partitionBy("_p").orderBy(F.desc(key))
-    in_boundary = (F.col("_p") == boundary) & (F.row_number().over(inner) <= need)
-    flag = (F.col("_p") > boundary) | in_boundary
-    return ranked.withColumn("in_holdout", flag).drop("_p")
+    edge = ranked.filter(F.col("_p") == boundary).withColumn("in_holdout", F.row_number().over(inner) <= need)
+    return outside.unionByName(edge).drop("_p")
 
 
 def _categorical(cols: list[str]) -> list:
