@@ -78,3 +78,39 @@ def test_jsonld_edge_pages(spark):
     rows = extract.jsonld_entities(pages).collect()
     assert len(rows) == len(htmls)
     _compare(rows, lambda r: htmls[r.request_url])
+
+
+def test_marketplace_items_odd_product_data(spark):
+    # made-up marketplace detail pages for the test
+    host = "https://www.mercadoauto.example"
+    ld = '<script type="application/ld+json">{}</script>'
+    og = '<meta property="og:title" content="Toyota Hilux 2019 | 45,000 km en David | Autos">'
+    pages = [
+        # used car whose request redirected to an /item/ page; offers given as an array
+        (f"{host}/autos-usados/toyota-hilux-2019/555", f"{host}/item/555",
+         "<html><head>" + og + ld.format('{"@type": "Car", "name": "Toyota Hilux 2019", '
+                                         '"manufacturer": "Toyota", "offers": [{"price": "9000"}]}')
+         + '</head><body><main><h1>Toyota Hilux 2019</h1><div class="price">$12,000</div></main></body></html>'),
+        # an empty JSON-LD array only
+        (f"{host}/autos-nuevos/kia-rio-2024/777", f"{host}/autos-nuevos/kia-rio-2024/777",
+         "<html><head>" + ld.format("[]") + '</head><body><main><h1>Kia Rio 2024</h1></main></body></html>'),
+        # an offer object with a seller
+        (f"{host}/autos-usados/honda-fit-2015/888", f"{host}/autos-usados/honda-fit-2015/888",
+         "<html><head>" + ld.format('{"@type": "Car", "name": "Honda Fit 2015", "manufacturer": {"name": "Honda"}, '
+                                    '"offers": {"price": "15500", "seller": {"name": "Autos del Istmo"}}}')
+         + "</head><body><h1>Honda Fit 2015</h1></body></html>"),
+    ]
+    df = spark.createDataFrame(
+        [(req, "mercadoauto", "detail", final, 200, None, None, html) for req, final, html in pages],
+        "request_url string, source_site string, kind string, final_url string, status int, category string, "
+        "page_no int, html string",
+    ).withColumn("fetched_at", F.current_timestamp())
+    got = {r.source_url: r for r in extract.marketplace_items(df).collect()}
+    assert len(got) == 3
+    hilux = got[f"{host}/autos-usados/toyota-hilux-2019/555"]
+    assert (hilux.condition, hilux.price_raw, hilux.brand_raw, hilux.year_raw) == ("Usado", "$12,000", "Toyota", "2019")
+    assert hilux.mileage_raw == "45,000 km" and hilux.location_city == "David"
+    rio = got[f"{host}/autos-usados/kia-rio-2024/777"]
+    assert rio.title == "Kia Rio 2024" and rio.year_raw == "2024" and rio.price_raw is None
+    fit = got[f"{host}/autos-usados/honda-fit-2015/888"]
+    assert (fit.price_raw, fit.seller_name, fit.brand_raw, fit.model_raw) == ("15500", "Autos del Istmo", "Honda", "Fit")
