@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vitrina.operators import bronze as bronze_ops
 from vitrina.operators import cleanse, extract
 from vitrina.sources import storage
+from vitrina.sources.tables import spread_small_scan
 
 
 @dataclass
@@ -54,7 +55,7 @@ def run_item_batch(spark: SparkSession, items_path: str, bronze_path: str, quara
     Rerunning the same batch after a stop rewrites the same days with the
     same rows, and overwrites the same quarantine partition.
     """
-    items = spark.read.parquet(items_path)
+    items = spread_small_scan(spark.read.parquet(items_path))
     existing = spark.read.parquet(bronze_path) if storage.exists(spark, bronze_path) else \
         spark.createDataFrame([], _BRONZE_DDL)
     result = ingest_items(items, existing, as_of)
