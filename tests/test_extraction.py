@@ -114,3 +114,19 @@ def test_marketplace_items_odd_product_data(spark):
     assert rio.title == "Kia Rio 2024" and rio.year_raw == "2024" and rio.price_raw is None
     fit = got[f"{host}/autos-usados/honda-fit-2015/888"]
     assert (fit.price_raw, fit.seller_name, fit.brand_raw, fit.model_raw) == ("15500", "Autos del Istmo", "Honda", "Fit")
+
+
+def test_spec_maps_repeated_and_odd_labels(spark):
+    # made-up dealer detail pages for the test
+    long_label = "x" * 45
+    html = ('<html><body><div class="specs"><ul><li>Color: Rojo</li><li>COLOR: Azul</li><li>Hora: 10:30</li>'
+            f'<li>Color:</li><li>Sin etiqueta</li><li>: vacío</li><li>{long_label}: valor</li></ul></div></body></html>')
+    df = spark.createDataFrame(
+        [(f"https://{site}.example/ad/1", site, "detail", html) for site in ("autolote", "motorfila")],
+        "request_url string, source_site string, kind string, html string",
+    ).withColumn("fetched_at", F.current_timestamp())
+    got = {r.source_site: dict(r.specs) for r in extract.spec_maps(df).collect()}
+    # card-led: the last repeated label wins; labels of 40+ characters are skipped
+    assert got["autolote"] == {"color": "Azul", "hora": "10:30"}
+    # spec-sheet: the first repeated label wins; no length limits
+    assert got["motorfila"] == {"color": "Rojo", "hora": "10:30", long_label: "valor"}
