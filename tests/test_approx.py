@@ -110,3 +110,38 @@ def test_segment_quantiles_on_a_large_segment(spark):
     assert r.listings == len(values)
     for q, got in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
         assert _rank_ok(values, float(got), q), q
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_site_price_index_laws(spark, data_root, folder):
+    # exact ratios of live prices to their segment's rounded market mean, per site
+    import duckdb
+
+    base = os.path.join(str(data_root), folder)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW silver_listings AS SELECT * FROM read_parquet('{base}/silver_listings.parquet')")
+    ratios = defaultdict(list)
+    for site, ratio in con.sql("""
+        WITH live AS (
+            SELECT * FROM silver_listings
+            WHERE is_active AND price_usd IS NOT NULL AND last_seen_at >= TIMESTAMPTZ '2024-03-04 00:00:00+00'
+        ), market AS (
+            SELECT brand, model, year, round(sum(price_usd)::DOUBLE / count(*), 0)::DECIMAL(12,0) AS mkt
+            FROM live
+            WHERE price_usd BETWEEN 500 AND 500000 AND brand IS NOT NULL AND model IS NOT NULL AND year IS NOT NULL
+            GROUP BY ALL HAVING count(*) >= 2
+        )
+        SELECT l.source_site, l.price_usd::DOUBLE / m.mkt::DOUBLE
+        FROM live l JOIN market m ON l.brand = m.brand AND l.model = m.model AND l.year = m.year
+    """).fetchall():
+        ratios[site].append(ratio)
+    got = {r.source_site: r for r in jobs.site_price_index(spark, base).collect()}
+    assert set(got) == set(ratios)
+    for site, values in ratios.items():
+        r = got[site]
+        assert r.listings == len(values)
+        assert abs(r.mean_ratio - sum(values) / len(values)) <= 0.00005 + 1e-9
+        xs = sorted(values)
+        target, slack = 0.5 * (len(xs) - 1), max(1.0, 0.01 * len(xs))
+        assert any(abs(i - target) <= slack for i, x in enumerate(xs) if abs(round(x, 4) - r.median_ratio) < 1e-9), site

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vitrina import config
 from vitrina.functions.text import strip_ws
 from vitrina.operators import silver as silver_ops
+from vitrina.operators.approx import QUANTILE_ACCURACY
 from vitrina.operators.gold import SEGMENT, exact_mean, live_listings, market_summary
 
 
@@ -227,14 +228,21 @@ def listing_price_bands(silver: DataFrame, as_of: datetime) -> DataFrame:
 def site_price_index(silver: DataFrame, as_of: datetime) -> DataFrame:
     """Per site, the median and mean ratio of live asking prices to their
     segment's market mean (1.0 = at market), over segments the market
-    summary reports."""
+    summary reports.
+
+    Ratios are nearly all distinct and one site may hold much of the stock,
+    so the median comes from the mergeable quantile sketch (rank error about
+    1/QUANTILE_ACCURACY of the site's listings) rather than an exact
+    percentile, which would keep every ratio of a site in one task.  The
+    mean is exact.
+    """
     market = market_summary(silver, as_of).select(*SEGMENT, F.col("avg_price").alias("_mkt"))
     rows = live_listings(silver, as_of).join(market, SEGMENT, "inner").withColumn(
         "_ratio", F.try_divide(F.col("price_usd").cast("double"), F.col("_mkt").cast("double"))
     )
     return rows.groupBy("source_site").agg(
         F.count(F.lit(1)).alias("listings"),
-        F.round(F.percentile("_ratio", 0.5), 4).alias("median_ratio"),
+        F.round(F.percentile_approx("_ratio", 0.5, QUANTILE_ACCURACY), 4).alias("median_ratio"),
         F.round(F.avg("_ratio"), 4).alias("mean_ratio"),
     )
 
