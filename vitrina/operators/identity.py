@@ -1,8 +1,9 @@
 """Vehicle identity: advert URLs linked through shared fingerprints.
 
 Connected components of the bipartite graph (URL) - (fingerprint) are found by
-min-label propagation: each fingerprint takes the smallest label of its URLs,
-each URL the smallest label of its fingerprints, until no label changes.
+min-label propagation over the fingerprints that two or more URLs share: each
+fingerprint takes the smallest label of its URLs, each URL the smallest label
+of its fingerprints, until no label changes.
 Every step is a grouped minimum (partial per task, so a fingerprint shared by
 very many URLs is reduced before the shuffle), and the label table is
 checkpointed to shared storage each round to keep the plan short.
@@ -55,8 +56,23 @@ def connected_labels(pairs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
 
 
 def vehicle_identity_clusters(bronze: DataFrame) -> DataFrame:
-    """Per URL with a fingerprint: its cluster (smallest URL), size and sites."""
-    labels = connected_labels(fingerprint_pairs(bronze))
+    """Per URL with a fingerprint: its cluster (smallest URL), size and sites.
+
+    Only fingerprints carried by two or more URLs can link anything, so the
+    label propagation runs over those pairs alone; every other URL is its own
+    cluster without taking part in the rounds.
+    """
+    pairs = fingerprint_pairs(bronze)
+    shared = pairs.groupBy("fp").agg(F.count(F.lit(1)).alias("_urls")).filter(F.col("_urls") >= 2).select("fp")
+    linked = pairs.join(shared, "fp", "left_semi")
+    urls = pairs.select("source_url").distinct()
+    if linked.limit(1).count() == 0:
+        labels = urls.withColumn("label", F.col("source_url"))
+    else:
+        found = connected_labels(linked)
+        labels = urls.join(found, "source_url", "left").select(
+            "source_url", F.coalesce("label", "source_url").alias("label")
+        )
     sites = bronze.select("source_url", "source_site").distinct()
     stats = labels.join(sites, "source_url", "left").groupBy("label").agg(
         F.countDistinct("source_url").alias("cluster_size"), F.countDistinct("source_site").alias("sites")
