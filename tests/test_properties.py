@@ -51,3 +51,26 @@ def test_dom_pass_on_broken_markup():
     assert [n["text"] for n in nodes if n["tag"] == "td"] == ["Km: 5", "Año: 2020"]
     assert [n["text"] for n in nodes if n["tag"] == "h1"] == ["Título"]
     assert flatten_html(None) is None and flatten_html("") == []
+
+
+JSON_LEAF = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6),
+                      st.text(alphabet=st.sampled_from(list('ab{}[]:,"\\ é\n')), max_size=8))
+JSON_VALUE = st.recursive(JSON_LEAF, lambda inner: st.one_of(
+    st.lists(inner, max_size=4), st.dictionaries(st.text(max_size=5), inner, max_size=4)), max_leaves=12)
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.one_of(st.dictionaries(st.text(max_size=5), JSON_VALUE, max_size=4),
+                          st.lists(JSON_VALUE, max_size=4)), min_size=20, max_size=40))
+def test_single_json_value_accepts_exactly_one_value(spark, values):
+    import json
+
+    from vitrina.operators.extract import single_json_value
+
+    rows = []
+    for i, v in enumerate(values):
+        text = json.dumps(v, ensure_ascii=i % 2 == 0, indent=None if i % 3 else 1)
+        rows += [(text, True), (text + " x", False), (text + text, False), ("  " + text + "\n", True)]
+    df = spark.createDataFrame(rows, "b string, ok boolean")
+    got = df.select(single_json_value(F.col("b")).isNotNull().alias("kept"), "ok").collect()
+    assert all(r.kept == r.ok for r in got)
