@@ -121,3 +121,20 @@ def test_lexical_tail_matches_sorting(spark):
     want = set(keys[-keep:])
     assert len(got) == total
     assert {k for k, v in got.items() if v} == want
+
+
+def test_inventory_age_band_edges(spark):
+    # made-up live listings first seen a whole number of days before the report instant
+    from datetime import datetime, timedelta, timezone
+
+    from vitrina.operators.market import inventory_age_mix
+
+    as_of = datetime(2024, 3, 11, tzinfo=timezone.utc)
+    ages = [0, 7, 8, 30, 31, 60, 61, 200]
+    rows = [(f"u{a}", "s", 10000.0 + a, as_of - timedelta(days=a), as_of - timedelta(days=1)) for a in ages]
+    silver = spark.createDataFrame(rows, "source_url string, source_site string, price double, "
+                                         "first_seen_at timestamp, last_seen_at timestamp").selectExpr(
+        "source_url", "source_site", "CAST(price AS decimal(10,2)) AS price_usd", "first_seen_at", "last_seen_at",
+        "true AS is_active")
+    got = {r.age_band: (r.listings, r.share_pct) for r in inventory_age_mix(silver, as_of).collect()}
+    assert got == {"0-7": (2, 25.0), "8-30": (2, 25.0), "31-60": (2, 25.0), "61+": (2, 25.0)}
