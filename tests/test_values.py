@@ -138,3 +138,27 @@ def test_inventory_age_band_edges(spark):
         "true AS is_active")
     got = {r.age_band: (r.listings, r.share_pct) for r in inventory_age_mix(silver, as_of).collect()}
     assert got == {"0-7": (2, 25.0), "8-30": (2, 25.0), "31-60": (2, 25.0), "61+": (2, 25.0)}
+
+
+def test_price_cut_speed_first_cut(spark):
+    # made-up daily bronze sightings: u1 is cut on day 5 then again, u2 never, u3 raised then cut on day 9
+    from datetime import datetime, timedelta, timezone
+
+    from vitrina.operators.market import price_cut_speed
+
+    t0 = datetime(2024, 1, 1, 8, tzinfo=timezone.utc)
+    plan = {"u1": [(0, 10000), (3, 10000), (5, 9000), (8, 8000)], "u2": [(0, 5000), (4, 5000)],
+            "u3": [(0, 7000), (2, 7700), (9, 7315)]}
+    rows, i = [], 0
+    for url, points in plan.items():
+        for day, price in points:
+            i += 1
+            when = t0 + timedelta(days=day)
+            rows.append((i, "s", url, '{"price_usd": %d}' % price, when, "run", "1", 200, when.date()))
+    bronze = spark.createDataFrame(rows, "id bigint, source_site string, source_url string, raw_data string, "
+                                         "scraped_at timestamp, scrape_run_id string, spider_version string, "
+                                         "http_status int, scrape_date date")
+    (r,) = price_cut_speed(bronze).collect()
+    assert (r.adverts, r.cut_adverts, r.cut_share_pct) == (3, 2, 66.7)
+    assert r.median_days_to_first_cut == 7.0  # first cuts after 5 and 9 days
+    assert float(r.avg_first_cut_pct) == -7.5  # -10 % and -5 %
