@@ -3,7 +3,6 @@
 import os
 from datetime import datetime, timezone
 
-import pytest
 from pyspark.sql import functions as F
 
 from vitrina import jobs

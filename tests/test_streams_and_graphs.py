@@ -4,12 +4,10 @@ arrival-order watermark, each against a brute-force or batch version."""
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from vitrina.operators import identity, silver as silver_ops
 from vitrina.plans import refresh
-from vitrina.sources import storage
 from vitrina.streaming import items as stream_items
 from vitrina.streaming import windows
 

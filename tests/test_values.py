@@ -2,7 +2,6 @@
 
 from datetime import datetime, timezone
 
-import pytest
 from pyspark.sql import functions as F
 
 from vitrina.functions.parse import (
