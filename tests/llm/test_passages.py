@@ -51,14 +51,3 @@ def test_every_passage_holds_an_anchor_in_long_texts():
         gaps = np.diff(np.concatenate(([-1], places, [len(text) - passages.ANCHOR + 1])))
         assert gaps.max() <= passages.PASSAGE - passages.ANCHOR + 1
         assert len(set(zip((text[p : p + passages.ANCHOR] for p in places.tolist()), hashes.tolist()))) == len(set(hashes.tolist()))
-
-
-def test_suffixes_come_out_sorted():
-    rng = random.Random(4)
-    strings = [bytes(rng.choice(b"abc") for _ in range(rng.randint(1, 80))) for _ in range(40)]
-    ends = np.cumsum([len(s) for s in strings])
-    text = np.frombuffer(b"".join(strings), np.uint8)
-    order, _ = passages.transform_order(text, ends - [len(s) for s in strings], ends)
-    of = np.searchsorted(ends, order, side="right")
-    suffixes = [text[p : ends[i]].tobytes() for p, i in zip(order, of)]
-    assert suffixes == sorted(suffixes) and sorted(order) == list(range(len(text)))

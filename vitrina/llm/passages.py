@@ -4,10 +4,11 @@ The work is a suffix sort of the collection by columns.  Documents are first
 cut into short overlapping strings around sampled positions (the smallest hash
 in each 50-byte window), so that equal passages always give strings with the
 same anchor.  Anchors seen in one document only are dropped.  The strings of a
-group of anchors are then inserted into a Burrows-Wheeler transform one symbol
-per string each round; neighbours whose common prefix reaches 50 bytes are
-copies of one passage.  Groups travel in the
-shuffle's sequential files and are bounded in size.
+group of anchors are then sorted from their last column to their first: each
+round reads the transform, which is the symbol in front of every suffix in
+sorted order, and inserts that symbol.  Neighbours whose common prefix reaches
+50 bytes are copies of one passage.  Groups are bounded in size and travel in
+the shuffle's sequential files.
 """
 
 from __future__ import annotations
@@ -83,13 +84,16 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(places), np.concatenate(found)
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Numbers stored byte plane by byte plane, which compresses well."""
-    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+def _pack(numbers: np.ndarray, width: int = 8) -> bytes:
+    """The low `width` bytes of all numbers, plane by plane, which compresses well."""
+    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
 
 
-def _unpack(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).reshape(-1).view("<u8")
+def _unpack(planes: bytes, width: int = 8) -> np.ndarray:
+    found = np.frombuffer(planes, np.uint8).reshape(width, -1)
+    out = np.zeros((found.shape[1], 8), np.uint8)
+    out[:, :width] = found.T
+    return out.reshape(-1).view("<u8")
 
 
 def _later(keys: np.ndarray) -> np.ndarray:
@@ -100,6 +104,11 @@ def _later(keys: np.ndarray) -> np.ndarray:
 def shared_anchors(docs: DataFrame, groups: int) -> DataFrame:
     """(doc_id, places): positions whose anchor occurs in another place as well.
 
+    `docs` has doc_id, text as bytes, its hash `check`, and `copies`, the hashes
+    of texts that an earlier document holds whole, which are passed over.  Keys
+    are cut to 39 bits: groups do not grow, so few anchors meet by accident, and
+    those cost only a comparison later.
+
     Of the anchors that repeat within a batch of documents one is sent on to be
     compared with other batches; the rest are known to be shared and are dealt
     over all groups, so a common anchor does not fill one of them.
@@ -107,8 +116,10 @@ def shared_anchors(docs: DataFrame, groups: int) -> DataFrame:
 
     def collect(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            ids, texts = part.column(0).to_numpy(), part.column(1)
-            each = [anchors(t.as_py() or b"") for t in texts]
+            ids, texts, checks, copies = (part.column(i) for i in range(4))
+            ids = ids.to_numpy()
+            each = [anchors(b"" if check in (skip or ()) else text.as_py())
+                    for text, check, skip in zip(texts, checks.to_pylist(), copies.to_pylist())]
             sizes = [len(p) for p, _ in each]
             if not sum(sizes):
                 continue
@@ -122,13 +133,14 @@ def shared_anchors(docs: DataFrame, groups: int) -> DataFrame:
             group[again] = (owner[again].view(np.uint64) * _ODD >> np.uint64(8)) % np.uint64(groups)
             order = np.argsort(group, kind="stable")
             cuts = np.flatnonzero(np.diff(group[order])) + 1
-            rows = [(int(group[at[0]]), _pack(key[at] >> np.uint64(1) | known[at].astype(np.uint64) << np.uint64(63)),
+            rows = [(int(group[at[0]]), _pack(key[at] >> np.uint64(25) | known[at].astype(np.uint64) << np.uint64(39), 5),
                      _pack(owner[at].view(np.uint64)), _pack(place[at])) for at in np.split(order, cuts)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "keys", "owners", "places"])
 
     def compare(rows: pa.Table) -> pa.Table:
-        key, owner, place = (np.concatenate([_unpack(b.as_py()) for b in rows.column(c)]) for c in ("keys", "owners", "places"))
-        known, key = key >> np.uint64(63) == 1, key & np.uint64((1 << 63) - 1)
+        key, owner, place = (np.concatenate([_unpack(b.as_py(), width) for b in rows.column(c)])
+                             for c, width in (("keys", 5), ("owners", 8), ("places", 8)))
+        known, key = key >> np.uint64(39) == 1, key & np.uint64((1 << 39) - 1)
         order = np.argsort(key, kind="stable")
         again = _later(key[order])
         shared = np.zeros(len(key), bool)
@@ -145,66 +157,39 @@ def shared_anchors(docs: DataFrame, groups: int) -> DataFrame:
     return sent.groupBy("part").applyInArrow(compare, "doc_id long, places binary")
 
 
-def _inserted(values: np.ndarray, old: np.ndarray, places: np.ndarray, new: np.ndarray) -> np.ndarray:
-    out = np.empty(len(old), values.dtype)
-    out[old], out[places] = values, new
-    return out
-
+def first_owners(pieces: list[bytes], owner: np.ndarray) -> list[np.ndarray]:
+    """For each string, the smallest owner of the passage at each of its offsets.
 
-def transform_order(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All suffixes of the strings text[start:end] in sorted order, with common prefixes.
-
-    Round r inserts, for every string that is long enough, the suffix of length
-    r.  It starts with the symbol that the transform holds for the suffix
-    before, and its place follows from counting that symbol up to there.
-    Returns the position of each suffix in `text`, and how many symbols it
-    shares with the suffix before it: PASSAGE at most, and 0 where either of
-    the two is shorter than that.
+    Strings are lined up at their anchors, and equal passages sit at the same
+    distance from theirs, so each round compares one column of suffixes.  Round
+    by round, from the last column to the first, one symbol per string is put in
+    front of the suffixes sorted so far, which a stable sort by that symbol
+    brings into their new order.
     """
-    count = len(starts)
-    suffix = ends.astype(np.int32)                         # sorted suffixes, by position
-    symbol = text[ends - 1].astype(np.int16)               # the transform: what precedes each suffix
-    at, alive = np.arange(count), np.arange(count)         # place of each string's latest suffix
-    while len(alive):
-        order = np.argsort(symbol, kind="stable")
-        finished = np.searchsorted(symbol[order], 0)       # their suffix has nothing before it: -1
-        follows = np.empty(len(symbol), np.int32)
-        follows[order] = np.arange(len(symbol), dtype=np.int32) - finished
-        rank = follows[at[alive]] + count                  # the empty suffixes stay in front
-        position = suffix[at[alive]] - 1
-        more = position > starts[alive]
-        old = np.ones(len(suffix) + len(alive), bool)
-        old[rank] = False
-        suffix = _inserted(suffix, old, rank, position)
-        symbol = _inserted(symbol, old, rank, np.where(more, text[position - 1], -1))
-        at[alive] = rank
-        alive = alive[more]
-    suffix = suffix[count:].astype(np.int64)
-    finish = ends[np.searchsorted(ends, suffix, side="right")]
-    common, same = np.zeros(len(suffix), np.int64), np.arange(1, len(suffix))
-    same = same[(finish[same] - suffix[same] >= PASSAGE) & (finish[same - 1] - suffix[same - 1] >= PASSAGE)]
-    for depth in range(PASSAGE):
-        same = same[text[suffix[same] + depth] == text[suffix[same - 1] + depth]]
-        common[same] += 1
-    return suffix, common
-
-
-def first_owners(strings: list[bytes], owner: np.ndarray) -> list[np.ndarray]:
-    """For each string, the smallest owner of the passage at each of its offsets."""
-    sizes = np.array([len(s) for s in strings])
-    text, ends = np.frombuffer(b"".join(strings), np.uint8), np.cumsum(sizes)
-    starts = ends - sizes
-    suffix, common = transform_order(text, starts, ends)
-    of = np.searchsorted(ends, suffix, side="right")
-    heads = np.flatnonzero(common < PASSAGE)
-    least = np.minimum.reduceat(owner[of], heads)
-    smallest = np.empty(len(text), np.int64)
-    smallest[suffix] = np.repeat(least, np.diff(np.concatenate((heads, [len(suffix)]))))
-    return [smallest[a : b - PASSAGE + 1] for a, b in zip(starts, ends)]
-
-
-def _strings(text: bytes, places: np.ndarray) -> Iterator[tuple[bytes, int, int]]:
-    """(string, anchor position, offset) around every shared anchor, cut to the document.
+    reach = _WINDOW - 1
+    sizes = np.array([len(p) - 1 for p in pieces])
+    left = np.array([reach - p[0] for p in pieces])
+    rows = np.repeat(np.arange(len(pieces)), sizes)
+    columns = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - left, sizes)
+    lined = np.zeros((len(pieces), PASSAGE + reach), np.uint8)
+    lined[rows, columns] = np.frombuffer(b"".join(p[1:] for p in pieces), np.uint8)
+    by_column = np.ascontiguousarray(lined.T)
+    least = np.repeat(owner[:, None], reach + 1, axis=1)
+    order = np.arange(len(pieces))
+    for column in range(PASSAGE + reach - 1, -1, -1):
+        order = order[np.argsort(by_column[column][order], kind="stable")]
+        if column <= reach:
+            whole = order[(left[order] <= column) & (left[order] + sizes[order] >= column + PASSAGE)]
+            if len(whole):
+                passage = lined[whole, column : column + PASSAGE]
+                heads = np.concatenate(([0], np.flatnonzero((passage[1:] != passage[:-1]).any(axis=1)) + 1))
+                counts = np.diff(np.concatenate((heads, [len(whole)])))
+                least[whole, column] = np.repeat(np.minimum.reduceat(owner[whole], heads), counts)
+    return [least[i, a : a + n - PASSAGE + 1] for i, (a, n) in enumerate(zip(left.tolist(), sizes.tolist()))]
+
+
+def _strings(text: bytes, places: np.ndarray) -> Iterator[tuple[bytes, int]]:
+    """(string, offset) around every shared anchor, cut to the document.
 
     The first byte of a string says where its anchor is; the rest is text.
     """
@@ -213,21 +198,29 @@ def _strings(text: bytes, places: np.ndarray) -> Iterator[tuple[bytes, int, int]
             low = max(0, p - _WINDOW + 1)
             piece = text[low : p + ANCHOR + _WINDOW - 1]
             if len(piece) >= PASSAGE:
-                yield bytes([p - low]) + piece, p, low
+                yield bytes([p - low]) + piece, low
 
 
 def _anchor(piece: bytes) -> bytes:
     return piece[1 + piece[0] : 1 + piece[0] + ANCHOR]
 
 
+def whole_copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, copies): hashes of the texts under an id that an earlier id holds too."""
+    texts = saved(docs.select("doc_id", F.md5("text").alias("digest"), F.xxhash64("text").alias("check")), "passages")
+    first = saved(texts.groupBy("digest").agg(F.min("doc_id").alias("first")), "passages")
+    copied = texts.join(first, "digest").filter("doc_id > first")
+    return saved(copied.groupBy("doc_id").agg(F.collect_set("check").alias("copies")), "passages")
+
+
 def repeated_runs(docs: DataFrame, groups: int) -> DataFrame:
-    """(doc_id, check, offsets): starts of passages that an earlier document holds.
+    """(doc_id, runs): starts of passages that an earlier document holds.
 
-    `docs` has doc_id, text as bytes.  `check` is a hash of the text, which
-    tells rows that repeat a doc_id with another text apart.
+    `docs` is as for `shared_anchors`.  Each run carries the hash of its text,
+    which tells rows that repeat a doc_id with another text apart.
     """
-    marks = shared_anchors(docs.select("doc_id", "text"), groups).groupBy("doc_id").agg(F.collect_list("places").alias("places"))
-    marked = docs.join(marks, "doc_id").select("doc_id", "text", F.xxhash64("text").alias("check"), "places")
+    marks = shared_anchors(docs, groups).groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+    marked = docs.join(marks, "doc_id").select("doc_id", "text", "check", "places")
     schema = "part long, piece binary, doc_id long, check long, low int, whole int"
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,40 +228,42 @@ def repeated_runs(docs: DataFrame, groups: int) -> DataFrame:
             seen: dict[bytes, int] = {}
             rows = []
             for doc_id, text, check, places in zip(*(part.column(i).to_pylist() for i in range(4))):
-                places = np.frombuffer(b"".join(places), "<u4")
-                for piece, place, low in _strings(text, places):
-                    rows.append((piece, place, doc_id, check, low))
-                    seen[piece] = min(seen.get(piece, doc_id), doc_id)
-            sent, out = set(), []
-            for piece, place, doc_id, check, low in rows:
-                if (doc_id, check, place) in sent:
+                for piece, low in _strings(text, np.frombuffer(b"".join(places), "<u4")):
+                    rows.append((piece, doc_id, check, low))
+                    if seen.setdefault(piece, doc_id) > doc_id:
+                        seen[piece] = doc_id
+            out, run = [], None
+            for piece, doc_id, check, low in rows:
+                if seen[piece] == doc_id:
+                    out.append((xxhash.xxh64_intdigest(_anchor(piece)) % groups, piece, doc_id, check, low, 0))
                     continue
-                sent.add((doc_id, check, place))
-                if seen[piece] < doc_id:  # a whole copy of an earlier string: settled here
-                    out.append((len(out) % groups, None, doc_id, check, low, len(piece) - PASSAGE))
+                end = low + len(piece) - PASSAGE  # a copy of an earlier string needs no comparison
+                if run and run[:2] == [doc_id, check] and run[2] <= low <= run[3]:
+                    run[3] = max(run[3], end)
                 else:
-                    out.append((xxhash.xxh64_intdigest(_anchor(piece)) % groups, piece, doc_id, check, low, 0))
+                    run = [doc_id, check, low, end]
+                    out.append(run)
+            out = [o if type(o) is tuple else (i % groups, None, *o[:3], o[3] - o[2]) for i, o in enumerate(out)]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), _TYPES)], _NAMES)
 
     def settle(rows: pa.Table) -> pa.Table:
         frame = rows.select(_NAMES[1:]).to_pandas()
-        done = frame[frame["piece"].isna()]
-        found = list(done[["doc_id", "check", "low", "whole"]].itertuples(index=False, name=None))
-        rest = frame[frame["piece"].notna()].reset_index(drop=True)
+        isna = frame["piece"].isna()
+        found = list(frame.loc[isna, ["doc_id", "check", "low", "whole"]].itertuples(index=False, name=None))
+        rest = frame[~isna]
         if len(rest):
             code, pieces = pd.factorize(rest["piece"])
-            owner = rest.groupby(code)["doc_id"].min().to_numpy()
+            owner = rest["doc_id"].groupby(code).min().to_numpy()
             anchor = pd.factorize(np.array([_anchor(p) for p in pieces], object))[0]
-            mixed = np.bincount(anchor)[anchor] > 1        # only these can share part of a string
-            least = [np.full(len(p) - PASSAGE, o) for p, o in zip(pieces, owner)]
-            at = np.flatnonzero(mixed)
-            if len(at):
-                for i, values in zip(at, first_owners([pieces[i][1:] for i in at], owner[at])):
-                    least[i] = values
-            for c, doc_id, check, low in zip(code, rest["doc_id"], rest["check"], rest["low"]):
-                hit = np.flatnonzero(np.diff(np.concatenate(([0], least[c] < doc_id, [0]))))
-                found += [(doc_id, check, low + a, b - a) for a, b in zip(hit[::2].tolist(), hit[1::2].tolist())]
+            at = np.flatnonzero(np.bincount(anchor)[anchor] > 1)  # only these can share part of a string
+            least = dict(zip(at.tolist(), first_owners([pieces[i] for i in at], owner[at]) if len(at) else []))
+            for c, doc_id, check, low, first in zip(code.tolist(), *(rest[n].tolist() for n in ("doc_id", "check", "low")), owner[code].tolist()):
+                if first < doc_id:
+                    found.append((doc_id, check, low, len(pieces[c]) - PASSAGE))
+                elif c in least:
+                    edges = np.flatnonzero(np.diff(least[c] < doc_id, prepend=False, append=False)).tolist()
+                    found += [(doc_id, check, low + a, b - a) for a, b in zip(edges[::2], edges[1::2])]
         columns = list(zip(*found)) or [[], [], [], []]
         return pa.table({n: pa.array(c, t) for n, c, t in zip(("doc_id", "check", "at", "n"), columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))})
 
@@ -291,15 +286,21 @@ def keep_first_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     known = texts.filter("doc_id is not null")
     groups = max(64, -(-known.count() // GROUP_DOCS))
-    runs = saved(repeated_runs(known, groups), "passages")
-    joined = texts.join(runs, "doc_id", "left").select("doc_id", "text", F.xxhash64("text").alias("check"), "runs")
+    # The three joins below bring the texts together by doc_id in one shared exchange.
+    checked = known.join(whole_copies(known), "doc_id", "left").select("doc_id", "text", F.xxhash64("text").alias("check"), "copies")
+    found = checked.join(repeated_runs(checked, groups), "doc_id", "left")
+    nameless = texts.filter("doc_id is null").select("doc_id", "text", F.lit(0).cast("long").alias("check"))
+    joined = found.unionByName(nameless, allowMissingColumns=True).select("doc_id", "text", "check", "copies", "runs")
 
     def trim(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             out = []
-            for doc_id, text, check, found in zip(*(part.column(i).to_pylist() for i in range(4))):
+            for doc_id, text, check, copies, found in zip(*(part.column(i).to_pylist() for i in range(5))):
                 spans, kept, upto = 0, [], 0
-                for at, n in sorted((r["at"], r["n"]) for r in found or () if r["check"] == check):
+                runs = sorted((r["at"], r["n"]) for r in found or () if r["check"] == check)
+                if check in (copies or ()) and len(text) >= PASSAGE:
+                    runs = [(0, len(text) - PASSAGE + 1)]
+                for at, n in runs:
                     if at > upto or not spans:
                         spans += 1
                         kept.append(text[upto:at])
