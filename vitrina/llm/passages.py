@@ -18,7 +18,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,17 +187,36 @@ def first_owners(pieces: list[bytes], owner: np.ndarray) -> list[np.ndarray]:
     return [least[i, a : a + n - PASSAGE + 1] for i, (a, n) in enumerate(zip(left.tolist(), sizes.tolist()))]
 
 
-def _strings(text: bytes, places: np.ndarray) -> Iterator[tuple[bytes, int]]:
-    """(string, offset) around every shared anchor, cut to the document.
+def _place_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The hashes of `_hashes` at a few places only."""
+    with np.errstate(over="ignore"):
+        powers = np.cumprod(np.concatenate(([1], np.full(ANCHOR - 1, 0x100000001B3))).astype(np.uint64))[::-1]
+        out = ((data[places[:, None] + np.arange(ANCHOR)].astype(np.uint64) + np.uint64(1)) * powers).sum(axis=1, dtype=np.uint64)
+        out ^= out >> np.uint64(29)
+        out *= _ODD
+        return out ^ (out >> np.uint64(32))
+
+
+def _strings(text: bytes, places: np.ndarray) -> Iterator[tuple[bytes, int, int]]:
+    """(string, offset, hash) around every shared anchor, cut to the document.
 
+    A string covers the passages in which its anchor has the smallest hash.
     The first byte of a string says where its anchor is; the rest is text.
     """
-    for p in np.unique(places).tolist():
-        if p + ANCHOR <= len(text):
-            low = max(0, p - _WINDOW + 1)
-            piece = text[low : p + ANCHOR + _WINDOW - 1]
-            if len(piece) >= PASSAGE:
-                yield bytes([p - low]) + piece, low
+    places = np.unique(places[places + ANCHOR <= len(text)]).astype(np.int64)
+    hashes, reach = _place_hashes(np.frombuffer(text, np.uint8), places), _WINDOW - 1
+    low, high = np.maximum(0, places - reach), np.minimum(places, len(text) - PASSAGE)
+    for k in range(1, len(places)):
+        close = places[k:] - places[:-k] <= reach
+        if not close.any():
+            break
+        smaller = np.where(close & (hashes[:-k] < hashes[k:]), places[:-k] + 1, 0)
+        low[k:] = np.maximum(low[k:], smaller)
+        bound = np.where(close & (hashes[k:] < hashes[:-k]), places[k:] - _WINDOW, len(text))
+        high[:-k] = np.minimum(high[:-k], bound)
+    for p, a, b, h in zip(places.tolist(), low.tolist(), high.tolist(), hashes.tolist()):
+        if a <= b:
+            yield bytes([p - a]) + text[a : b + PASSAGE], a, h
 
 
 def _anchor(piece: bytes) -> bytes:
@@ -220,7 +238,7 @@ def repeated_runs(docs: DataFrame, groups: int) -> DataFrame:
     which tells rows that repeat a doc_id with another text apart.
     """
     marks = shared_anchors(docs, groups).groupBy("doc_id").agg(F.collect_list("places").alias("places"))
-    marked = docs.join(marks, "doc_id").select("doc_id", "text", "check", "places")
+    marked = docs.join(marks, "doc_id").select("doc_id", "text", "check", "places", "copies")
     schema = "part long, piece binary, doc_id long, check long, low int, whole int"
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,14 +246,14 @@ def repeated_runs(docs: DataFrame, groups: int) -> DataFrame:
             seen: dict[bytes, int] = {}
             rows = []
             for doc_id, text, check, places in zip(*(part.column(i).to_pylist() for i in range(4))):
-                for piece, low in _strings(text, np.frombuffer(b"".join(places), "<u4")):
-                    rows.append((piece, doc_id, check, low))
+                for piece, low, anchor in _strings(text, np.frombuffer(b"".join(places), "<u4")):
+                    rows.append((piece, doc_id, check, low, anchor))
                     if seen.setdefault(piece, doc_id) > doc_id:
                         seen[piece] = doc_id
             out, run = [], None
-            for piece, doc_id, check, low in rows:
+            for piece, doc_id, check, low, anchor in rows:
                 if seen[piece] == doc_id:
-                    out.append((xxhash.xxh64_intdigest(_anchor(piece)) % groups, piece, doc_id, check, low, 0))
+                    out.append((anchor % groups, piece, doc_id, check, low, 0))
                     continue
                 end = low + len(piece) - PASSAGE  # a copy of an earlier string needs no comparison
                 if run and run[:2] == [doc_id, check] and run[2] <= low <= run[3]:
