@@ -231,14 +231,16 @@ def whole_copies(docs: DataFrame) -> DataFrame:
     return saved(copied.groupBy("doc_id").agg(F.collect_set("check").alias("copies")), "passages")
 
 
-def repeated_runs(docs: DataFrame, groups: int) -> DataFrame:
+def repeated_runs(docs: DataFrame, copies: DataFrame, groups: int) -> DataFrame:
     """(doc_id, runs): starts of passages that an earlier document holds.
 
-    `docs` is as for `shared_anchors`.  Each run carries the hash of its text,
+    `docs` has doc_id and text as bytes, `copies` is its `whole_copies`; those
+    get no runs.  Each run carries the hash of its text,
     which tells rows that repeat a doc_id with another text apart.
     """
-    marks = shared_anchors(docs, groups).groupBy("doc_id").agg(F.collect_list("places").alias("places"))
-    marked = docs.join(marks, "doc_id").select("doc_id", "text", "check", "places", "copies")
+    checked = docs.join(copies, "doc_id", "left").select("doc_id", "text", F.xxhash64("text").alias("check"), "copies")
+    marks = shared_anchors(checked, groups).groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+    marked = docs.join(marks, "doc_id").select("doc_id", "text", F.xxhash64("text").alias("check"), "places")
     schema = "part long, piece binary, doc_id long, check long, low int, whole int"
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,11 +306,12 @@ def keep_first_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     known = texts.filter("doc_id is not null")
     groups = max(64, -(-known.count() // GROUP_DOCS))
-    # The three joins below bring the texts together by doc_id in one shared exchange.
-    checked = known.join(whole_copies(known), "doc_id", "left").select("doc_id", "text", F.xxhash64("text").alias("check"), "copies")
-    found = checked.join(repeated_runs(checked, groups), "doc_id", "left")
-    nameless = texts.filter("doc_id is null").select("doc_id", "text", F.lit(0).cast("long").alias("check"))
-    joined = found.unionByName(nameless, allowMissingColumns=True).select("doc_id", "text", "check", "copies", "runs")
+    copies = whole_copies(known)
+    # Both joins of the texts use one exchange: each has the plain texts on its left.
+    gone = repeated_runs(known, copies, groups).join(copies, "doc_id", "full")
+    nameless = texts.filter("doc_id is null")
+    joined = known.join(gone, "doc_id", "left").unionByName(nameless, allowMissingColumns=True).select(
+        "doc_id", "text", F.xxhash64("text").alias("check"), "copies", "runs")
 
     def trim(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
