@@ -296,14 +296,14 @@ _TYPES = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.int32(
 
 
 def keep_first_passages(docs: DataFrame) -> DataFrame:
-    """What is left of every row of `docs(doc_id, text)` without earlier passages.
+    """What is left of every row of `docs(doc_id long, text)` without earlier passages.
 
     Columns: doc_id, n_bytes, n_removed, n_spans and `kept`, the remaining bytes
     joined.  Each byte goes that lies in a 50-byte string which also starts in a
     document with a smaller id.  Null texts count as empty.  Rows without an id
     are neither searched nor cut; rows that repeat an id do not cut each other.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
+    texts = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     known = texts.filter("doc_id is not null")
     groups = max(64, -(-known.count() // GROUP_DOCS))
     copies = whole_copies(known)
