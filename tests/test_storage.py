@@ -2,6 +2,7 @@
 marker are skipped, and a staging folder left behind by a stopped ingest is
 ignored by readers and harmless to a rerun."""
 
+import shutil
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -40,3 +41,21 @@ def test_leftover_staging_is_ignored_and_rerun_gives_the_same_table(spark, tmp_p
     ingest.run_item_batch(spark, items_path, bronze_path, quarantine, T0 + timedelta(days=5))
     assert sorted(map(tuple, spark.read.parquet(bronze_path).collect())) == first
     assert len(first) == len({(r[2], r[-1]) for r in first})
+
+
+def test_a_stop_inside_the_swap_loses_no_advert(spark, tmp_path):
+    paths = [str(tmp_path / n) for n in ("items", "more", "bronze", "quarantine")]
+    rows = [item(i + 1, f"https://a.example/ad/{i}", T0 + timedelta(hours=7 * i), "9000") for i in range(9)]
+    spark.createDataFrame(rows, ITEM_DDL).write.parquet(paths[0])
+    ingest.run_item_batch(spark, paths[0], paths[2], paths[3], T0 + timedelta(days=5))
+    day = "scrape_date=2024-01-01"
+    # the stopped run had staged the day and deleted the old one, but not yet moved the new one in
+    staged = tmp_path / "bronze" / "_staging" / "0001-stopped"
+    staged.mkdir(parents=True)
+    shutil.move(tmp_path / "bronze" / day, staged / day)
+    (staged / "_SUCCESS").touch()
+    late = item(50, "https://a.example/ad/late", T0 + timedelta(hours=1), "9000")
+    spark.createDataFrame([late], ITEM_DDL).write.parquet(paths[1])
+    ingest.run_item_batch(spark, paths[1], paths[2], paths[3], T0 + timedelta(days=5))
+    found = {r.source_url for r in spark.read.parquet(paths[2]).collect()}
+    assert found == {f"https://a.example/ad/{i}" for i in range(9)} | {"https://a.example/ad/late"}

@@ -56,6 +56,7 @@ def run_item_batch(spark: SparkSession, items_path: str, bronze_path: str, quara
     same rows, and overwrites the same quarantine partition.
     """
     items = spread_small_scan(spark.read.parquet(items_path))
+    storage.finish_swaps(spark, bronze_path, "scrape_date")
     existing = spark.read.parquet(bronze_path) if storage.exists(spark, bronze_path) else \
         spark.createDataFrame([], _BRONZE_DDL)
     result = ingest_items(items, existing, as_of)

@@ -14,11 +14,16 @@ or under the session's `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Marks a staged copy whose partitions are all in the table.
+_APPLIED = "_APPLIED"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -58,14 +63,38 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def _swap_in(spark: SparkSession, staging: str, path: str, partition_col: str) -> None:
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+    fs, done = _fs(spark, f"{staging}/{_APPLIED}")
+    fs.create(done, True).close()
+
+
+def finish_swaps(spark: SparkSession, path: str, partition_col: str) -> int:
+    """Complete the partition swaps that a stopped run left half done.
+
+    Call it before reading a table that `overwrite_partitions` writes.  A swap
+    deletes each old partition before it moves the new one in, so a stop can
+    leave a partition missing; its staged copy is whole and is swapped in
+    again, oldest first.  Staged copies without a commit marker were never
+    swapped in and stay as they are.  Returns the number of swaps completed.
+    """
+    root, finished = f"{path.rstrip('/')}/_staging", 0
+    for name in sorted(_children(spark, root)):
+        staging = f"{root}/{name}"
+        if exists(spark, f"{staging}/_SUCCESS") and not exists(spark, f"{staging}/{_APPLIED}"):
+            _swap_in(spark, staging, path, partition_col)
+            finished += 1
+    return finished
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace exactly the `partition_col` partitions present in `df`."""
     spark = df.sparkSession
-    staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    staging = f"{path.rstrip('/')}/_staging/{time.time_ns():020d}-{uuid.uuid4().hex}"
     df.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    if has_rows_folder(spark, staging):
+        _swap_in(spark, staging, path, partition_col)
     delete_own(spark, staging)
 
 
@@ -90,12 +119,15 @@ def publish_version(df: DataFrame, root: str, name: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    When `spark.checkpoint.dir` is unset (a local session), a `_checkpoints`
-    folder under the session's warehouse directory is configured instead.
+    In a local session without `spark.checkpoint.dir`, a `_checkpoints` folder
+    under the warehouse directory is configured instead.  On a cluster that
+    folder may be local to one machine, so an unset folder is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     root = f"{warehouse.rstrip('/')}/_checkpoints"
     spark.conf.set("spark.checkpoint.dir", root)

@@ -88,6 +88,7 @@ def _day_partition_upsert(table: str, keys: list[str]):
         # the touched days form a calendar, bounded by the micro-batch's time span
         days = [r[0] for r in rows.select("scrape_date").distinct().collect()]
         if days:
+            storage.finish_swaps(spark, table, "scrape_date")
             if storage.has_rows_folder(spark, table):
                 stored = spark.read.parquet(table).filter(F.col("scrape_date").isin(days))
                 merged = stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
