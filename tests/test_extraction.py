@@ -126,7 +126,19 @@ def test_spec_maps_repeated_and_odd_labels(spark):
         "request_url string, source_site string, kind string, html string",
     ).withColumn("fetched_at", F.current_timestamp())
     got = {r.source_site: dict(r.specs) for r in extract.spec_maps(df).collect()}
-    # card-led: the last repeated label wins; labels of 40+ characters are skipped
-    assert got["autolote"] == {"color": "Azul", "hora": "10:30"}
-    # spec-sheet: the first repeated label wins; no length limits
+    # card-led: the last repeated label wins; long labels stay
+    assert got["autolote"] == {"color": "Azul", "hora": "10:30", long_label: "valor"}
+    # spec-sheet: the first repeated label wins
     assert got["motorfila"] == {"color": "Rojo", "hora": "10:30", long_label: "valor"}
+
+
+def test_links_need_a_numeric_id_and_short_texts_stay(spark):
+    # made-up pages for the test
+    index = '<a href="/autos-usados/kia-rio/99abc">x</a><a href="/autos-usados/kia-rio/99?ref=a">y</a>'
+    detail = "<html><body><h1>Kia</h1><p>Un dueño</p><p></p><p>Al día</p></body></html>"
+    pages = spark.createDataFrame(
+        [("https://m.example/i", "mercadoauto", "index", index), ("https://a.example/ad/1", "autolote", "detail", detail)],
+        "request_url string, source_site string, kind string, html string",
+    ).withColumn("fetched_at", F.current_timestamp()).withColumn("status", F.lit(200))
+    assert [r.url for r in extract.listing_links(pages).collect()] == ["https://m.example/autos-usados/kia-rio/99"]
+    assert [(r.title, r.description) for r in extract.page_text(pages).collect()] == [("Kia", "Un dueño Al día")]

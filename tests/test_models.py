@@ -1,14 +1,10 @@
 """Quality laws of the learned models on the stored tables."""
 
-import os
-
-import pytest
 from pyspark.sql import functions as F
 
 from vitrina import jobs
 from vitrina.operators.gold import live_listings
 
-pytestmark = pytest.mark.skipif(not os.environ.get("RUN_SLOW"), reason="model training; set RUN_SLOW=1")
 
 
 def test_fair_price_beats_segment_median(spark, sf001):
@@ -49,7 +45,7 @@ def test_time_to_sell_auc_on_planted_signal(spark):
         first = t0 + timedelta(hours=i)
         last = first + timedelta(days=10 if sold else 45)
         seller = None if i % 7 == 0 else f"s{i % 13}"
-        rows.append((f"{i:032x}", "site" + str(i % 3), "Brand" + str(seg), "M", 2015 + seg, price,
+        rows.append((f"{i:032x}", "site" + str(i % 3), None if i % 11 == 0 else "Brand" + str(seg), "M", 2015 + seg, price,
                      None if i % 17 == 0 else 1000 * i, seller, not sold and i % 2 == 0, first, last))
     silver = spark.createDataFrame(
         rows, "listing_id string, source_site string, brand string, model string, year int, price_usd double, "
@@ -59,3 +55,18 @@ def test_time_to_sell_auc_on_planted_signal(spark):
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(data)
     assert auc >= 0.55
 
+
+
+def test_fair_price_takes_any_number_of_models(spark):
+    """A thousand made-up models, more than a tree can split as categories."""
+    from datetime import datetime, timedelta, timezone
+
+    from vitrina.operators.models import fair_price_model
+
+    now = datetime(2024, 3, 1, tzinfo=timezone.utc)
+    rows = [(f"{i:032x}", "site", "Brand", f"M{i % 1000}", 2015, 5000.0 + 20 * (i % 1000), 1000 * (i % 90), True, now - timedelta(days=1))
+            for i in range(2000)]
+    silver = spark.createDataFrame(
+        rows, "listing_id string, source_site string, brand string, model string, year int, price_usd double, "
+              "mileage_km int, is_active boolean, last_seen_at timestamp")
+    assert fair_price_model(silver, now).filter("predicted_price > 0").count() == len(rows)

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
+_FOLDERS = ("operators", "streaming")
 
 
 def statements() -> dict[str, str]:
-    """Job name -> SQL text, for every `.sql` file in the package."""
-    return {p.stem: p.read_text() for p in sorted(_ROOT.rglob("*.sql"))}
+    """Job name -> SQL text, for every `.sql` file beside a listing job."""
+    return {p.stem: p.read_text() for folder in _FOLDERS for p in sorted((_ROOT / folder).glob("*.sql"))}
 
 
 def statement(name: str) -> str:

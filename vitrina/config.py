@@ -63,9 +63,6 @@ SITE_LAYOUTS = {
     "motorfila": "spec_sheet",
 }
 
-# Row bound below which a dimension is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def utc(year: int, month: int, day: int, hour: int = 0) -> datetime:
     """A UTC instant, for `as_of` arguments."""

@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina import config
@@ -54,6 +54,20 @@ def _categorical(cols: list[str]) -> list:
     return [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cols]
 
 
+def _named(column: str) -> Column:
+    """A category column without nulls or empty names, which encoders reject."""
+    return F.coalesce(F.nullif(F.col(column), F.lit("")), F.lit("(none)")).alias(column)
+
+
+def _typical_price(train: DataFrame, column: str, prior_rows: float = 5.0) -> DataFrame:
+    """Mean log price per value of `column`, drawn towards the overall mean
+    where few training rows carry it; works for any number of values."""
+    overall = train.agg(F.avg("label")).first()[0] or 0.0
+    return train.groupBy(column).agg(
+        ((F.sum("label") + prior_rows * overall) / (F.count("label") + prior_rows)).alias(f"{column}_price")
+    ).withColumn("_overall", F.lit(overall))
+
+
 def fair_price_model(silver: DataFrame, as_of: datetime, holdout_share: float = 0.2) -> DataFrame:
     """Fair asking price of every live listing with brand and year, learned
     (gradient-boosted trees on log price) from live listings outside the
@@ -73,10 +87,17 @@ def fair_price_model(silver: DataFrame, as_of: datetime, holdout_share: float =
     train = scored_base.filter(
         ~F.col("in_holdout") & F.col("price_usd").between(config.PRICE_MIN, config.PRICE_MAX)
     ).withColumn("label", F.log(F.col("price_usd").cast("double")))
+    for column in ("brand", "model"):
+        typical = _typical_price(train, column)
+        overall = typical.select("_overall").first()
+        fallback = F.lit(overall[0] if overall else 0.0)
+        fill = {f"{column}_price": F.coalesce(f"{column}_price", fallback)}
+        train = train.join(typical.drop("_overall"), column, "left").withColumns(fill)
+        scored_base = scored_base.join(typical.drop("_overall"), column, "left").withColumns(fill)
     pipeline = Pipeline(stages=[
-        *_categorical(["brand", "model", "source_site"]),
+        *_categorical(["source_site"]),
         Imputer(inputCols=["mileage_d"], outputCols=["mileage_f"], strategy="median"),
-        VectorAssembler(inputCols=["brand_ix", "model_ix", "source_site_ix", "year_d", "mileage_f"],
+        VectorAssembler(inputCols=["brand_price", "model_price", "source_site_ix", "year_d", "mileage_f"],
                         outputCol="features", handleInvalid="keep"),
         GBTRegressor(featuresCol="features", labelCol="label", maxDepth=5, maxIter=30, stepSize=0.2,
                      maxBins=256, seed=7),
@@ -101,8 +122,8 @@ def time_to_sell_model(silver: DataFrame, first_seen_before: datetime, holdout_s
     base = rows.join(seg_median, ["brand", "model", "year"], "left").select(
         "listing_id",
         F.coalesce(sold, F.lit(False)).alias("sold_30d"),
-        F.coalesce("brand", F.lit("")).alias("brand"),
-        F.coalesce("source_site", F.lit("")).alias("source_site"),
+        _named("brand"),
+        _named("source_site"),
         F.col("year").cast("double").alias("year_d"),
         F.col("mileage_km").cast("double").alias("mileage_d"),
         F.log(F.col("price_usd").cast("double")).alias("log_price"),

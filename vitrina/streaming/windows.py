@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.functions.joins import small_side
 from vitrina.functions.parse import parse_price
 from vitrina.operators import cleanse
 
@@ -32,7 +31,7 @@ def flag_late(items: DataFrame, lateness_hours: int = 48, range_rows: int = RANG
         "_before", F.max("_range_max").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
     ).select("_range", "_before")
     inside = Window.partitionBy("_range").orderBy("ingest_seq").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = ranged.join(small_side(prior), "_range", "left").withColumn(
+    flagged = ranged.join(prior, "_range", "left").withColumn(
         "_seen_max", F.greatest(F.col("_before"), F.max("scraped_at").over(inside))
     )
     late = F.coalesce(
