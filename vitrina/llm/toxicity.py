@@ -107,8 +107,8 @@ class ToxicityModel:
         if len(known) + len(fresh) > _CACHE_WORDS:
             fresh = list(set(fresh).union(*found))
             known.clear()
-        for at in range(0, len(fresh), 50_000):
-            some = fresh[at : at + 50_000]
+        for at in range(0, len(fresh), 20_000):
+            some = fresh[at : at + 20_000]
             known.update(zip(some, self.word_scores(some).tolist()))
         texts_at = [summary(np.fromiter(map(known.__getitem__, f), float, len(f))) for f in found]
         return sigmoid(np.array(texts_at).reshape(len(found), -1) @ self.slopes + self.shift)
@@ -119,10 +119,6 @@ def fit_toxicity(texts: list[set[str]], y: np.ndarray, positive_share: float, ro
     words = sorted(set().union(*texts))
     place = {w: i for i, w in enumerate(words)}
     bags = [np.array(sorted(map(place.__getitem__, t)), np.int64) for t in texts]
-    number, key, weight = subsequences(words)
-    starts = np.searchsorted(np.sort(number), np.arange(len(words) + 1))
-    order = np.argsort(number, kind="stable")
-    dims = _LETTERS**3
     used = np.flatnonzero((np.arange(len(y)) % 3 != 0) & np.array([len(b) > 0 for b in bags]))
 
     counts = np.full((2, len(words)), 0.5)
@@ -133,18 +129,27 @@ def fit_toxicity(texts: list[set[str]], y: np.ndarray, positive_share: float, ro
     suspect = telling.copy()
     landmarks = np.argsort(-telling, kind="stable")[:LANDMARKS]
 
-    def dense(chosen: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(chosen), dims), np.float32)
-        for row, w in enumerate(chosen):
-            at = order[starts[w] : starts[w + 1]]
-            np.add.at(out[row], key[at], weight[at])
-        return out
-
-    marks = dense(landmarks)
-    values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
+    number, key, weight = subsequences([words[i] for i in landmarks])
+    spanned, column = np.unique(key, return_inverse=True)  # other subsequences are orthogonal to all landmarks
+    marks = np.zeros((len(landmarks), len(spanned)))
+    np.add.at(marks, (number, column), weight)
+    values, vectors = np.linalg.eigh(marks @ marks.T)
     solid = values > 1e-6 * values.max()
     whiten = vectors[:, solid] / np.sqrt(values[solid])
-    folded = np.zeros(dims)
+
+    def nearness(chosen: np.ndarray) -> np.ndarray:
+        """Kernel of the chosen words with every landmark."""
+        parts = []
+        for at in range(0, len(chosen), 500):
+            some = chosen[at : at + 500]
+            number, key, weight = subsequences([words[i] for i in some])
+            place = np.searchsorted(spanned, key).clip(max=len(spanned) - 1)
+            met = spanned[place] == key
+            own = np.zeros((len(some), len(spanned)))
+            np.add.at(own, (number[met], place[met]), weight[met])
+            parts.append(own @ marks.T)
+        return np.concatenate(parts)
+
     every = np.arange(whiten.shape[1])
     clean = np.empty(0, np.int64)
     for _ in range(rounds):
@@ -153,14 +158,13 @@ def fit_toxicity(texts: list[set[str]], y: np.ndarray, positive_share: float, ro
         clean = np.union1d(clean, np.concatenate([t for t, i in zip(tops, used) if y[i] == 0] or [clean]))
         chosen = np.concatenate((bad, clean))
         only, back = np.unique(chosen, return_inverse=True)
-        at = np.concatenate([order[starts[w] : starts[w + 1]] for w in only])
-        near = np.zeros((len(only), len(landmarks)))
-        np.add.at(near, np.repeat(np.arange(len(only)), starts[only + 1] - starts[only]), marks[:, key[at]].T * weight[at][:, None])
-        mapped = (near @ whiten)[back]
+        mapped = (nearness(only) @ whiten)[back]
         side = np.repeat([1, 0], [len(bad), len(clean)])
         w = fit_hinge([every] * len(mapped), list(mapped), side, len(every), cost=2.0)
-        folded = marks.T @ (whiten @ w[:-1])
-        suspect = np.bincount(number, weight * folded[key], len(words))
+        folded = np.zeros(_LETTERS**3)
+        folded[spanned] = marks.T @ (whiten @ w[:-1])
+        model = ToxicityModel(folded, np.zeros(_TOP + 3), 0.0)
+        suspect = np.concatenate([model.word_scores(words[at : at + 20_000]) for at in range(0, len(words), 20_000)])
     rest = np.setdiff1d(np.arange(len(y)), used)
     slopes, shift = fit_logistic(np.array([summary(suspect[bags[i]]) for i in rest]), y[rest], positive_share)
     return ToxicityModel(folded, slopes, shift)
