@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrina import jobs
+from vitrina.operators import bronze as bronze_ops
 from vitrina.operators import extract
+from vitrina.plans import ingest
 
 BLOCK = re.compile(r"<script[^>]*application/ld\+json[^>]*>(.*?)</script>", re.I | re.S)
 TYPES = {"Car", "Vehicle", "Product", "Offer"}
@@ -112,6 +114,7 @@ def test_marketplace_items_odd_product_data(spark):
     assert hilux.mileage_raw == "45,000 km" and hilux.location_city == "David"
     rio = got[f"{host}/autos-usados/kia-rio-2024/777"]
     assert rio.title == "Kia Rio 2024" and rio.year_raw == "2024" and rio.price_raw is None
+    assert rio.condition == "Nuevo"
     fit = got[f"{host}/autos-usados/honda-fit-2015/888"]
     assert (fit.price_raw, fit.seller_name, fit.brand_raw, fit.model_raw) == ("15500", "Autos del Istmo", "Honda", "Fit")
 
@@ -142,3 +145,48 @@ def test_links_need_a_numeric_id_and_short_texts_stay(spark):
     ).withColumn("fetched_at", F.current_timestamp()).withColumn("status", F.lit(200))
     assert [r.url for r in extract.listing_links(pages).collect()] == ["https://m.example/autos-usados/kia-rio/99"]
     assert [(r.title, r.description) for r in extract.page_text(pages).collect()] == [("Kia", "Un dueño Al día")]
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("29,998.00 Precio sin impuesto AUDI E-TRON 15876km 2021 AUTOMATICO",
+     ("29,998.00", "2021", "15876km", "Automatico", "AUDI", "E-TRON")),
+    ("15000.50 KIA RIO Km : 90,100 km Año : 2015 Transmisión : AUTOMÁTICA", ("15000.50", "2015", "90,100 km", "Automatico", "KIA", "RIO")),
+    ("$ 8.500 Great Wall Poer manual 1999", ("8.500", "1999", None, "Manual", "Great", "Wall Poer")),
+    ("12,000 LADA cvt", ("12,000", None, None, "CVT", "LADA", "LADA")),
+    ("", (None,) * 6),
+    (None, (None,) * 6),
+])
+def test_card_text_is_taken_apart(spark, text, expected):
+    # made-up card texts for the test
+    fields = extract.card_led_fields(F.col("t"))
+    names = ["price_raw", "year_raw", "mileage_raw", "transmission", "brand_raw", "model_raw"]
+    row = spark.createDataFrame([(text,)], "t string").select(*[fields[n].alias(n) for n in names]).first()
+    assert tuple(row) == expected
+
+
+def test_social_title_attributes_in_any_order(spark):
+    # made-up tags for the test
+    tags = {
+        '<meta name="x" content="no"><meta content="A > B" data-x=1 property="og:title">': "A > B",
+        "<META property='og:title' lang='es' content='Kia \"Rio\"'/>": 'Kia "Rio"',
+        '<meta property="og:title" content=""><meta property="og:title" content="C">': "C",
+        '<meta property="og:titles" content="D">': None,
+    }
+    rows = spark.createDataFrame([(t,) for t in tags], "t string").select("t", extract.og_title_of(F.col("t")).alias("og")).collect()
+    assert {r.t: r.og for r in rows} == tags
+
+
+def test_pages_land_again_and_again_with_unique_ids(spark, sf001):
+    pages = jobs.read_table(spark, sf001, "listing_pages")
+    items = extract.stored_page_items(pages).select("ingest_seq", "scraped_at", "source_url").orderBy("ingest_seq").collect()
+    assert [r.ingest_seq for r in items] == list(range(1, len(items) + 1))
+    assert [r.scraped_at for r in items] == sorted(r.scraped_at for r in items)
+    assert not [r for r in items if r.source_url.count("/") < 4]  # no home pages
+    # ten batches, each fetched a day later than the one before
+    bronze = jobs.read_table(spark, sf001, "bronze_listings").limit(0)
+    for day in range(10):
+        later = pages.withColumn("fetched_at", F.col("fetched_at") + F.expr(f"interval {day} days"))
+        rows = ingest.ingest_pages(later, bronze, jobs.CRAWL_END).bronze.collect()
+        bronze = spark.createDataFrame(rows, bronze.select(*bronze_ops.BRONZE_COLUMNS).schema)
+    ids = [r.id for r in rows]
+    assert len(ids) == len(set(ids)) and max(ids) <= 10 * len(items)

@@ -4,7 +4,7 @@ partitioning, and the DOM pass copes with broken markup."""
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from vitrina.functions.html import flatten_html
+from vitrina.functions.html import read_page
 from vitrina.functions.parse import normalize_brand, parse_mileage, parse_price, parse_year
 from vitrina.operators import bronze as bronze_ops
 from vitrina.operators.silver import clean_model
@@ -41,16 +41,35 @@ def test_daily_upsert_ignores_order_and_partitioning(spark, data_root):
     assert again.exceptAll(one).count() == 0 and one.exceptAll(again).count() == 0
 
 
+def _texts(html, tag):
+    page = read_page(html)
+    return [page["text"][n["start"]:n["start"] + n["length"]] for n in page["nodes"] if n["tag"] == tag]
+
+
 def test_dom_pass_on_broken_markup():
     # made-up broken page for the test
     html = ('<div class="specs"><ul><li>Color: Rojo<li>Tipo: Sedan</ul><p>uno <b>dos</p>'
             '<script>var x = "</p><li>Fake: 1</li>";</script><td>Km: 5<td>Año: 2020</div><h1>Título')
-    nodes = flatten_html(html)
-    lis = [n["text"] for n in nodes if n["tag"] == "li"]
-    assert lis == ["Color: Rojo", "Tipo: Sedan"]
-    assert [n["text"] for n in nodes if n["tag"] == "td"] == ["Km: 5", "Año: 2020"]
-    assert [n["text"] for n in nodes if n["tag"] == "h1"] == ["Título"]
-    assert flatten_html(None) is None and flatten_html("") == []
+    assert _texts(html, "li") == ["Color: Rojo", "Tipo: Sedan"]
+    assert _texts(html, "td") == ["Km: 5", "Año: 2020"]
+    assert _texts(html, "h1") == ["Título"]
+    assert read_page(None) is None and read_page("") == {"text": "", "nodes": []}
+
+
+def test_inline_markup_keeps_words_whole():
+    # made-up page for the test
+    html = "a<p> <b>15</b>,500  de<i>porti</i>vo<br>rojo </p><![odd[ x ]]><div>fin<ul><li>uno</li><li>dos</li></ul></div>"
+    assert _texts(html, "p") == ["15,500 deportivo rojo"]
+    assert _texts(html, "div") == ["fin uno dos"]
+    assert read_page(html)["text"].startswith("a 15,500")
+
+
+def test_deep_nesting_keeps_the_text_once():
+    # made-up page for the test
+    page = read_page('<div class="box">' * 3000 + "texto " * 500)
+    assert len(page["text"]) == 500 * 6 - 1 and len(page["nodes"]) == 3000
+    assert {(n["start"], n["length"]) for n in page["nodes"]} == {(0, 2999)}
+    assert {n["anc_tags"] for n in page["nodes"]} == {"", "div"}
 
 
 JSON_LEAF = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6),

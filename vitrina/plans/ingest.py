@@ -27,8 +27,11 @@ class IngestResult:
     days: list                 # UTC days the batch touched
 
 
-def ingest_items(items: DataFrame, existing: DataFrame, as_of: datetime) -> IngestResult:
-    """Merge a batch of scraped items into bronze (see `bronze_ops.upsert_items`)."""
+def ingest_items(items: DataFrame, existing: DataFrame, as_of: datetime, days: list | None = None) -> IngestResult:
+    """Merge a batch of scraped items into bronze (see `bronze_ops.upsert_items`).
+
+    `days` are the UTC days of the items' times, if the caller knows them.
+    """
     valid, rejected = cleanse.split_valid(items)
     cleaned = cleanse.normalize_items(valid, as_of)
     max_id = existing.agg(F.max("id")).first()[0] or 0
@@ -36,7 +39,8 @@ def ingest_items(items: DataFrame, existing: DataFrame, as_of: datetime) -> Inge
     # the touched days form a calendar, bounded by the batch's time span; they
     # are the UTC days of the accepted items' times, read from those columns
     # alone rather than from the cleansed rows
-    days = [r[0] for r in valid.select(F.to_date("scraped_at").alias("d")).distinct().collect()]
+    if days is None:
+        days = [r[0] for r in valid.select(F.to_date("scraped_at").alias("d")).distinct().collect()]
     in_days = F.col("scrape_date").isin(days)
     touched = bronze_ops.upsert_items(existing.filter(in_days), packed)
     whole = existing.filter(~in_days | F.col("scrape_date").isNull()).select(*bronze_ops.BRONZE_COLUMNS)
@@ -45,7 +49,8 @@ def ingest_items(items: DataFrame, existing: DataFrame, as_of: datetime) -> Inge
 
 def ingest_pages(pages: DataFrame, existing: DataFrame, as_of: datetime) -> IngestResult:
     """Items from stored detail pages, landed like a crawl batch."""
-    return ingest_items(extract.stored_page_items(pages), existing, as_of)
+    days = [r[0] for r in extract.page_days(pages).collect()]  # from the fetch times, before any page is parsed
+    return ingest_items(extract.stored_page_items(pages), existing, as_of, days)
 
 
 def run_item_batch(spark: SparkSession, items_path: str, bronze_path: str, quarantine_path: str,
