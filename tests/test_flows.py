@@ -1,8 +1,9 @@
 """Report writing, the daily flow's gate, failing-site lists and card layouts."""
 
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from vitrina import jobs
@@ -28,10 +29,10 @@ def test_write_gold_reads_the_written_summary(spark, sf001, tmp_path):
     assert sums.filter("s != total_listings").count() == 0
 
 
-def test_daily_flow_runs_and_skips(spark, sf001):
+def test_daily_flow_runs_and_skips(spark, sf001, tmp_path):
     t = lambda name: jobs.read_table(spark, sf001, name)
-    result = refresh.daily_flow(t("run_logs"), t("bronze_listings"), t("silver_listings"), t("brand_aliases"),
-                                t("scrape_runs"), jobs.CRAWL_END)
+    result = refresh.daily_flow(spark, str(tmp_path), t("run_logs"), t("bronze_listings"), t("brand_aliases"),
+                                t("scrape_runs"), jobs.CRAWL_END, t("silver_listings"))
     steps = {r.step: r for r in result.summary.collect()}
     assert {"crawl", "silver", "gold_market_summary", "data_tests"} <= set(steps)
     # made-up crawl logs: the latest batch gathered nothing and gave up
@@ -41,12 +42,37 @@ def test_daily_flow_runs_and_skips(spark, sf001):
          ("b2", "s", datetime(2024, 1, 2, tzinfo=timezone.utc), datetime(2024, 1, 2, 1, tzinfo=timezone.utc), 0,
           "Gave up retrying")],
         "batch_id string, source_site string, started_at timestamp, finished_at timestamp, exit_code int, log string")
-    skipped = refresh.daily_flow(logs, t("bronze_listings"), t("silver_listings"), t("brand_aliases"),
-                                 t("scrape_runs"), jobs.CRAWL_END)
+    skipped = refresh.daily_flow(spark, str(tmp_path), logs, t("bronze_listings"), t("brand_aliases"),
+                                 t("scrape_runs"), jobs.CRAWL_END, t("silver_listings"))
     assert not skipped.run_transform
     assert [tuple(r) for r in skipped.summary.collect()] == [("crawl", 0, "skipped")]
 
 
+def test_two_daily_runs_a_retry_and_a_bad_table(spark, sf001, tmp_path):
+    t = lambda name: jobs.read_table(spark, sf001, name)
+    root, bronze = str(tmp_path), t("bronze_listings")
+
+    def run(rows, as_of):
+        return refresh.daily_flow(spark, root, t("run_logs"), rows, t("brand_aliases"), t("scrape_runs"), as_of)
+
+    run(bronze.filter(F.col("scraped_at") < F.lit(jobs.REPORT_AS_OF)), jobs.REPORT_AS_OF)
+    second = run(bronze, jobs.CRAWL_END)
+    stored = {name: sorted(map(str, spark.read.parquet(f"{root}/{name}").collect())) for name in ("silver", "price_history")}
+    # the two batches hold exactly the changes of the whole history
+    history = spark.read.parquet(f"{root}/price_history").drop("as_of", "source_url")
+    whole = jobs.price_history(spark, sf001)
+    assert history.exceptAll(whole).count() == 0 and whole.exceptAll(history).count() == 0
+    assert second.silver.count() == second.silver.select("source_url").distinct().count()
+    # a retry changes nothing
+    run(bronze, jobs.CRAWL_END)
+    for name, rows in stored.items():
+        assert sorted(map(str, spark.read.parquet(f"{root}/{name}").collect())) == rows
+    # a failing data test stops the run before it stores anything
+    with pytest.raises(refresh.DataTestError, match="unique_bronze_id"):
+        run(bronze.unionByName(bronze.limit(1)), jobs.CRAWL_END + timedelta(days=1))
+    assert len(storage.completed_versions(spark, f"{root}/silver")) == 2
+
+
 def test_failing_sites(spark):
     # made-up probes for the test
     probes = spark.createDataFrame(

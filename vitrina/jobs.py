@@ -18,6 +18,7 @@ from vitrina import config
 from vitrina.config import utc
 from vitrina.operators import approx, bronze, cleanse, extract, gold, identity, market, models, monitor, silver
 from vitrina.plans import ingest, refresh
+from vitrina.sources import storage
 from vitrina.sources.tables import read_table, table_path
 from vitrina.streaming import items as stream_items
 from vitrina.streaming import windows as stream_windows
@@ -204,8 +205,8 @@ def listing_lifecycle(spark, base, as_of: datetime = CRAWL_END):
 def silver_merge(spark, base, as_of: datetime = CRAWL_END):
     stored = _t(spark, base, "silver_listings")
     batch = bronze.incremental_scan(_wide(spark, base, "bronze_listings"), stored)
-    rows = silver.refreshed_rows(batch, stored, _t(spark, base, "brand_aliases"), as_of)
-    return silver.silver_merge(stored, rows)
+    rows = silver.refreshed_rows(batch, None, _t(spark, base, "brand_aliases"), as_of)
+    return silver.merge_refreshed(stored, rows)
 
 
 def silver_daily_refresh(spark, base, as_of: datetime = CRAWL_END):
@@ -236,20 +237,27 @@ def listing_episodes(spark, base):
 
 
 def silver_backfill_replay(spark, base):
-    return silver.backfill_state(_t(spark, base, "bronze_listings"))
+    """Silver rebuilt from empty, one stored version per day of bronze."""
+    final = refresh.replay_backfill(
+        spark, _wide(spark, base, "bronze_listings"), _t(spark, base, "brand_aliases"), storage.scratch_folder(spark, "backfill")
+    )
+    if final is None:
+        return silver.backfill_state(_t(spark, base, "bronze_listings"))
+    return spark.read.parquet(final).select("source_url", "first_seen_at", "last_seen_at", "is_active", "days_on_market")
 
 
 def gold_refresh(spark, base, as_of: datetime = REPORT_AS_OF):
     """The four report tables of one refresh, stacked with a `report` column."""
-    reports = refresh.gold_reports(_t(spark, base, "silver_listings"), as_of)
-    return refresh.stack_reports(reports)
+    paths = refresh.write_gold(spark, _t(spark, base, "silver_listings"), storage.scratch_folder(spark, "gold"), as_of)
+    return refresh.stack_reports({name: spark.read.parquet(path) for name, path in paths.items()})
 
 
 def daily_flow_run(spark, base, as_of: datetime = CRAWL_END):
+    """One whole daily run into a scratch folder: a row per step."""
     return refresh.daily_flow(
-        run_logs=_t(spark, base, "run_logs"), bronze=_wide(spark, base, "bronze_listings"),
-        silver=_t(spark, base, "silver_listings"), aliases=_t(spark, base, "brand_aliases"),
-        runs=_t(spark, base, "scrape_runs"), as_of=as_of,
+        spark, storage.scratch_folder(spark, "daily"), run_logs=_t(spark, base, "run_logs"),
+        bronze=_wide(spark, base, "bronze_listings"), aliases=_t(spark, base, "brand_aliases"),
+        runs=_t(spark, base, "scrape_runs"), as_of=as_of, start=_t(spark, base, "silver_listings"),
     ).summary
 
 

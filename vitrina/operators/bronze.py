@@ -8,6 +8,8 @@ inside each task, so a heavily re-crawled URL never lands whole in one task.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,10 +80,14 @@ def bronze_daily_upsert(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge bronze-shaped `batch` rows into `existing` bronze rows.
 
     Rows of one key are ordered by id: the smallest id keeps its identity
-    columns and the largest id supplies the payload and time.
+    columns and the largest id supplies the payload and time.  Only the days
+    of the batch (a calendar, bounded by its time span) are regrouped; the
+    rows of all other days pass through without a shuffle.
     """
-    rows = existing.select(*BRONZE_COLUMNS).unionByName(batch.select(*BRONZE_COLUMNS))
-    return merge_daily(rows, F.col("id"))
+    days = [r[0] for r in batch.select(F.to_date("scraped_at")).distinct().collect()]
+    touched = F.coalesce(F.to_date("scraped_at").isin(days), F.lit(None in days))
+    rows = existing.filter(touched).select(*BRONZE_COLUMNS).unionByName(batch.select(*BRONZE_COLUMNS))
+    return existing.filter(~touched).select(*BRONZE_COLUMNS).unionByName(merge_daily(rows, F.col("id")))
 
 
 def upsert_items(existing: DataFrame, packed: DataFrame) -> DataFrame:
@@ -105,8 +111,11 @@ def incremental_scan(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     row filter.  With an empty silver table every row is returned.
     """
     mark = silver.agg(F.max("last_seen_at")).first()[0]
-    if mark is None:
-        return bronze
+    return bronze if mark is None else stamped_after(bronze, mark)
+
+
+def stamped_after(bronze: DataFrame, mark: datetime) -> DataFrame:
+    """Bronze rows stamped strictly after `mark`, reading only days from then on."""
     mark_lit = F.lit(mark).cast("timestamp")
     return bronze.filter((F.col("scrape_date") >= F.to_date(mark_lit)) & (F.col("scraped_at") > mark_lit))
 

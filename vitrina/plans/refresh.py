@@ -8,6 +8,7 @@ the last completed version.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from functools import reduce
@@ -65,10 +66,14 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def version_name(as_of: datetime) -> str:
+    return "as_of=" + as_of.strftime("%Y%m%dT%H%M%S")
+
+
 def write_gold(spark: SparkSession, silver: DataFrame, root: str, as_of: datetime) -> dict[str, str]:
     """Rebuild and replace the report tables, the market summary first so the
     two reports that depend on it read the written table."""
-    version = "as_of=" + as_of.strftime("%Y%m%dT%H%M%S")
+    version = version_name(as_of)
     paths = {}
     summary = gold_reports(silver, as_of)["gold_market_summary"]
     paths["gold_market_summary"] = storage.publish_version(summary, f"{root}/gold_market_summary", version)
@@ -79,19 +84,60 @@ def write_gold(spark: SparkSession, silver: DataFrame, root: str, as_of: datetim
     return paths
 
 
+class DataTestError(RuntimeError):
+    """Data tests of a daily run failed; nothing was published."""
+
+
 @dataclass
 class FlowResult:
     run_transform: bool
     silver: DataFrame | None
     reports: dict[str, DataFrame]
-    tests: DataFrame | None
     summary: DataFrame
 
 
-def daily_flow(run_logs: DataFrame, bronze: DataFrame, silver: DataFrame, aliases: DataFrame,
-               runs: DataFrame, as_of: datetime) -> FlowResult:
-    """Decide from the latest crawl batch whether to transform; if so refresh
-    silver, rebuild gold and run the data tests.
+def _version_before(spark: SparkSession, folder: str, version: str) -> DataFrame | None:
+    """The newest complete version older than `version`, if there is one."""
+    older = [v for v in storage.completed_versions(spark, folder) if v < version]
+    return spark.read.parquet(f"{folder}/{older[-1]}") if older else None
+
+
+def _stored_once(spark: SparkSession, folder: str, version: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table stored as `version`, built first unless an earlier attempt completed it."""
+    if version not in storage.completed_versions(spark, folder):
+        storage.publish_version(build(), folder, version)
+    return spark.read.parquet(f"{folder}/{version}")
+
+
+def append_price_history(spark: SparkSession, bronze: DataFrame, root: str, version: str) -> DataFrame:
+    """Store the price changes that bronze gained since the version before.
+
+    `price_history` holds one folder per batch, so a retry replaces its own
+    changes and adds none twice.  `last_prices` holds each advert's newest
+    sighting, which the next batch compares with instead of reading all
+    history again.  Returns the changes of this batch.
+    """
+    last = _version_before(spark, f"{root}/last_prices", version)
+    if last is None:
+        seen = silver_ops.price_sightings(bronze)
+    else:
+        mark = last.agg(F.max("scraped_at")).first()[0]
+        seen = last.unionByName(silver_ops.price_sightings(bronze_ops.stamped_after(bronze, mark)))
+    changes = _stored_once(spark, f"{root}/price_history", version, lambda: silver_ops.price_changes(seen))
+    _stored_once(spark, f"{root}/last_prices", version, lambda: silver_ops.latest_per_listing(seen))
+    return changes
+
+
+def daily_flow(spark: SparkSession, root: str, run_logs: DataFrame, bronze: DataFrame, aliases: DataFrame,
+               runs: DataFrame, as_of: datetime, start: DataFrame | None = None) -> FlowResult:
+    """One daily run, with its tables stored under `root`.
+
+    The latest crawl batch decides whether to transform.  If so, failing data
+    tests stop the run with `DataTestError` before anything is written; then
+    silver is refreshed and stored once, price changes are appended, and the
+    reports are built from the stored silver.  Every table is a version named
+    by `as_of`; a retry keeps the versions that are complete.  `start` is the
+    silver table to refresh when `root` holds none yet.
 
     `summary` has one row per step: (step, rows, status).
     """
@@ -99,23 +145,22 @@ def daily_flow(run_logs: DataFrame, bronze: DataFrame, silver: DataFrame, aliase
     started = run_logs.groupBy("batch_id").agg(F.max("started_at").alias("_t"))
     latest = rollup.join(started, "batch_id").orderBy(F.desc_nulls_last("_t"), F.desc("batch_id")).first()
     go = bool(latest and latest["run_transform"])
-    crawl = run_logs.sparkSession.createDataFrame(
-        [("crawl", int(latest["total_items"]) if latest else 0, "run" if go else "skipped")],
-        "step string, rows bigint, status string",
-    )
+    steps = [("crawl", int(latest["total_items"]) if latest else 0, "run" if go else "skipped")]
+    ddl = "step string, rows bigint, status string"
     if not go:
-        return FlowResult(False, None, {}, None, crawl)
-    new_silver = refresh_silver(bronze, silver, aliases, as_of)
-    reports = gold_reports(new_silver, as_of)
-    tests = monitor.bronze_data_tests(bronze, runs)
-    steps = [crawl, new_silver.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit("silver").alias("step"), "rows", F.lit("ok").alias("status"))]
-    steps += [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("step"), "rows", F.lit("ok").alias("status"))
-              for name, df in reports.items()]
-    steps.append(tests.agg(F.sum("failures").alias("rows"), F.max(F.col("status") == "fail").alias("_f")).select(
-        F.lit("data_tests").alias("step"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.when(F.col("_f"), "fail").otherwise("pass").alias("status")))
-    return FlowResult(True, new_silver, reports, tests, reduce(DataFrame.unionByName, steps))
+        return FlowResult(False, None, {}, spark.createDataFrame(steps, ddl))
+    failing = [r for r in monitor.bronze_data_tests(bronze, runs).collect() if r["status"] == "fail"]
+    if failing:
+        raise DataTestError(", ".join(f"{r['rule']}: {r['failures']} failures" for r in failing))
+    steps.append(("data_tests", 0, "pass"))
+    version = version_name(as_of)
+    before = _version_before(spark, f"{root}/silver", version)
+    silver = _stored_once(spark, f"{root}/silver", version,
+                          lambda: refresh_silver(bronze, start if before is None else before, aliases, as_of))
+    tables = {"silver": silver, "price_history": append_price_history(spark, bronze, root, version)}
+    reports = {name: spark.read.parquet(path) for name, path in write_gold(spark, silver, root, as_of).items()}
+    steps += [(name, df.count(), "ok") for name, df in (tables | reports).items()]
+    return FlowResult(True, silver, reports, spark.createDataFrame(steps, ddl))
 
 
 def replay_backfill(spark: SparkSession, bronze: DataFrame, aliases: DataFrame, root: str) -> str | None:
