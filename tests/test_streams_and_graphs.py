@@ -84,6 +84,24 @@ def test_backfill_replay_matches_closed_form(spark, tmp_path):
     assert refresh.replay_backfill(spark, bronze, aliases, str(tmp_path / "silver")) == final
 
 
+def test_a_very_common_fingerprint_is_spread_over_tasks(spark):
+    # made-up rows: 20,000 adverts share one fingerprint, and ten pairs have their own
+    pairs = spark.range(20_000).select(F.format_string("u%05d", "id").alias("source_url"), F.lit("common").alias("fp")).unionByName(
+        spark.range(20).select(F.format_string("v%05d", "id").alias("source_url"), F.floor(F.col("id") / 2).cast("string").alias("fp")))
+    labels = identity.connected_labels(pairs)
+    sizes = sorted(r["count"] for r in labels.groupBy("label").count().collect())
+    assert sizes == [2] * 10 + [20_000]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        joined = identity.join_single(pairs, pairs.groupBy("fp").agg(F.min("source_url").alias("least")), "fp")
+        tasks = joined.filter("fp = 'common'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 20_000
+
+
 def test_identity_clusters_match_union_find(spark):
     def row(i, url, site, fp):
         return (i, site, url, '{"dedup_hash": %s}' % (f'"{fp}"' if fp else "null"))

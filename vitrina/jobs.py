@@ -239,7 +239,7 @@ def listing_episodes(spark, base):
 def silver_backfill_replay(spark, base):
     """Silver rebuilt from empty, one stored version per day of bronze."""
     final = refresh.replay_backfill(
-        spark, _wide(spark, base, "bronze_listings"), _t(spark, base, "brand_aliases"), storage.scratch_folder(spark, "backfill")
+        spark, _t(spark, base, "bronze_listings"), _t(spark, base, "brand_aliases"), storage.scratch_folder(spark, "backfill")
     )
     if final is None:
         return silver.backfill_state(_t(spark, base, "bronze_listings"))

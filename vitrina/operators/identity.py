@@ -5,8 +5,8 @@ min-label propagation over the fingerprints that two or more URLs share: each
 fingerprint takes the smallest label of its URLs, each URL the smallest label
 of its fingerprints, until no label changes.
 Every step is a grouped minimum (partial per task, so a fingerprint shared by
-very many URLs is reduced before the shuffle), and the label table is
-checkpointed to shared storage each round to keep the plan short.
+very many URLs is reduced before the shuffle), joins split what very many URLs
+share (`join_single`), and the label table is checkpointed to shared storage each round to keep the plan short.
 """
 
 from __future__ import annotations
@@ -24,6 +24,17 @@ def fingerprint_pairs(bronze: DataFrame) -> DataFrame:
     return bronze.select("source_url", fp.alias("fp")).filter(F.col("fp").isNotNull()).distinct()
 
 
+def join_single(rows: DataFrame, single: DataFrame, key: str, parts: int = 64) -> DataFrame:
+    """Join `rows(source_url, key, ...)` with the one row per `key` in `single`.
+
+    A key that very many rows carry is split by URL into up to `parts` pieces,
+    and its single row is repeated once for each piece that occurs.
+    """
+    pieces = rows.withColumn("_part", F.pmod(F.xxhash64("source_url"), F.lit(parts)))
+    copies = pieces.select(key, "_part").distinct().join(single, key)
+    return pieces.join(copies, [key, "_part"]).drop("_part")
+
+
 def connected_labels(pairs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """(source_url, label): the smallest URL of each URL's component.
 
@@ -40,13 +51,14 @@ def connected_labels(pairs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     for _ in range(max_rounds):
         by_fp = pairs.join(labels, "source_url").groupBy("fp").agg(F.min("label").alias("fp_label"))
         spread = (
-            pairs.join(by_fp, "fp").groupBy("source_url").agg(F.min("fp_label").alias("new_label"))
+            join_single(pairs, by_fp, "fp").groupBy("source_url").agg(F.min("fp_label").alias("new_label"))
             .join(labels, "source_url")
             .select("source_url", F.col("label").alias("old_label"), F.least("label", "new_label").alias("label"))
         )
         hops = spread.select(F.col("source_url").alias("label"), F.col("label").alias("hop"))
-        fresh = spread.join(hops, "label", "left").select(
-            "source_url", F.least("label", F.coalesce("hop", "label")).alias("label"), "old_label"
+        # every label is the URL of some row, so no row is lost here
+        fresh = join_single(spread, hops, "label").select(
+            "source_url", F.least("label", "hop").alias("label"), "old_label"
         ).checkpoint()
         moved = fresh.filter(F.col("label") != F.col("old_label")).limit(1).count()
         labels = fresh.drop("old_label")
