@@ -47,7 +47,7 @@ def test_bronze_stream_survives_restart(spark, tmp_path):
     for q in stream_items.run_bronze_stream(spark, src, out, quarantine, ck):
         q.awaitTermination()
     def day_files():
-        return {d.name: sorted(f.name for f in d.iterdir()) for d in Path(out).iterdir() if d.name.startswith("scrape_date=")}
+        return {d.name: sorted(f.name for f in d.rglob("*")) for d in Path(out).iterdir() if d.name.startswith("scrape_date=")}
     before = day_files()
     _items(spark, second).coalesce(1).write.mode("append").parquet(src)
     for q in stream_items.run_bronze_stream(spark, src, out, quarantine, ck):
@@ -58,6 +58,8 @@ def test_bronze_stream_survives_restart(spark, tmp_path):
     after = day_files()
     untouched = set(before) - second_days
     assert untouched and all(after[d] == before[d] for d in untouched)
+    # no query keeps a state store, so nothing grows with the adverts seen
+    assert not list(Path(ck).glob("*/state/*"))
     batch = stream_items.bronze_day_state(_items(spark, rows).filter(F.col("source_url").startswith("http")))
     assert got == sorted(map(tuple, batch.collect()))
     assert spark.read.parquet(quarantine).count() == 1
@@ -213,7 +215,7 @@ def test_listing_state_stream_survives_restart(spark, tmp_path):
     for part in (rows[: len(rows) // 3], rows[len(rows) // 3:]):
         _items(spark, part).coalesce(1).write.mode("append").parquet(src)
         stream_items.run_listing_state_stream(spark, src, out, ck).awaitTermination()
-    got = sorted(map(tuple, stream_items.newest_per_key(spark, out, ["source_url"]).collect()))
+    got = sorted(map(tuple, stream_items.listing_stream_table(spark, out).collect()))
     want = stream_items.listing_state(_items(spark, rows).filter(F.col("source_url").startswith("http")))
     assert got == sorted(map(tuple, want.collect()))
     # each run appended only its own changed keys
@@ -230,7 +232,7 @@ def test_listing_state_compaction_keeps_the_state(spark, tmp_path):
         _items(spark, part).coalesce(1).write.mode("append").parquet(src)
         stream_items.run_listing_state_stream(spark, src, out, ck).awaitTermination()
         if i == 1:
-            assert stream_items.compact_state(spark, out, ["source_url"]).endswith("upto=000000000001")
-    got = sorted(map(tuple, stream_items.newest_per_key(spark, out, ["source_url"]).collect()))
+            assert stream_items.compact_state(spark, out, stream_items.merge_listing_parts).endswith("upto=000000000001")
+    got = sorted(map(tuple, stream_items.listing_stream_table(spark, out).collect()))
     want = stream_items.listing_state(_items(spark, rows).filter(F.col("source_url").startswith("http")))
     assert got == sorted(map(tuple, want.collect()))

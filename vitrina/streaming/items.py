@@ -1,23 +1,19 @@
 """Streaming jobs over arriving scraped items.
 
 Items arrive as Parquet files in a folder.  Each job is a Structured Streaming
-query with a checkpoint folder: progress and aggregation state are restored
-after a stop, so a restart neither loses nor doubles rows.  Aggregates are
-order-independent (`min_by` / `max_by` on arrival number, counts, min/max),
-so results do not depend on how the stream is cut into micro-batches.
-
-The bronze stream keeps a table partitioned by UTC day: each micro-batch reads
-and rewrites only the days it touches, replacing the changed (URL, day) rows
-(staged first, then swapped in by a dynamic partition overwrite).  The
-listing-state stream appends each micro-batch's changed keys as partition
-`epoch=<n>`, and readers take each key's newest epoch, so a trigger writes
-only what changed.  In both, a replayed epoch writes the same rows again, so
-the sinks are idempotent.
+query that keeps no state of its own: a micro-batch is aggregated alone, and
+its partial rows are stored as partition `epoch=<n>`.  Readers merge the parts
+of each key.  The aggregates (counts, bounds, first and last by arrival number)
+merge in any order, so results do not depend on how the stream is cut, and
+memory does not grow with the number of adverts ever seen.  A replayed epoch
+overwrites its own partitions, so a restart neither loses nor doubles rows.
+
+`compact_state` merges the parts so far into a snapshot that reads start from.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +22,11 @@ from vitrina.operators import cleanse
 from vitrina.sources import storage
 
 
-def _epoch_append(root: str):
-    """A foreachBatch function appending a micro-batch's changed rows as the
-    partition `epoch=<n>` under root.  Update-mode aggregates emit the whole
-    new state of each changed key, so the newest epoch of a key is its state;
-    a replayed epoch overwrites its own partition with the same rows."""
+def _store_parts(root: str, summarise: Callable[[DataFrame], DataFrame], partitions: list[str]):
+    """A foreachBatch function storing the summary of each micro-batch."""
     def write(batch: DataFrame, epoch: int) -> None:
-        (batch.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(root))
+        (summarise(batch).withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "epoch").parquet(root))
     return write
 
 
@@ -41,62 +34,28 @@ def _snapshots(root: str) -> str:
     return f"{root.rstrip('/')}/_snapshots"
 
 
-def newest_per_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """The state table: the row of each key from its newest epoch.
-
-    Reading starts from the newest complete snapshot written by
-    `compact_state` (if any) and adds only the epochs after it, pruned by
-    partition.  The choice is a grouped `max_by`, combined inside each task
-    before the shuffle.
-    """
+def stored_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Partial rows of the newest complete snapshot and of all epochs after it."""
     log = spark.read.parquet(root)
     snaps = storage.completed_versions(spark, _snapshots(root))
-    if snaps:
-        upto = int(snaps[-1].split("=", 1)[1])
-        snap = spark.read.parquet(f"{_snapshots(root)}/{snaps[-1]}").withColumn("epoch", F.lit(upto).cast("bigint"))
-        log = snap.unionByName(log.filter(F.col("epoch") > upto))
-    cols = [c for c in log.columns if c not in keys and c != "epoch"]
-    return log.groupBy(*keys).agg(F.max_by(F.struct(*cols), "epoch").alias("_s")).select(*keys, "_s.*")
-
-
-def compact_state(spark: SparkSession, root: str, keys: list[str]) -> str | None:
-    """Write the current state as a snapshot covering every epoch so far, so
-    later reads start from it instead of the whole log.  The snapshot counts
-    once its `_SUCCESS` marker exists; a stop mid-write leaves the previous
-    one in use.  Returns the snapshot path, or None when there is no log."""
-    if not storage.has_rows_folder(spark, root):
-        return None
-    upto = spark.read.parquet(root).agg(F.max("epoch")).first()[0]
-    state = newest_per_key(spark, root, keys)
-    return storage.publish_version(state, _snapshots(root), f"upto={upto:012d}")
+    if not snaps:
+        return log.drop("epoch")
+    upto = int(snaps[-1].split("=", 1)[1])
+    return spark.read.parquet(f"{_snapshots(root)}/{snaps[-1]}").unionByName(log.filter(F.col("epoch") > upto).drop("epoch"))
 
 
-def _day_partition_upsert(table: str, keys: list[str]):
-    """A foreachBatch function replacing the changed rows of `keys` inside the
-    `scrape_date` partitions a micro-batch touches; other days are neither
-    read nor written.
+def compact_state(spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame]) -> str | None:
+    """Write the merged parts of every epoch so far as a snapshot.
 
-    The micro-batch is first landed in a folder of its own under the table
-    (readers skip names starting with `_`), so the stateful plan behind it runs
-    once; the merge reads the landed rows, and the folder is removed after.
+    The snapshot counts once its `_SUCCESS` marker exists; a stop mid-write
+    leaves the previous one in use.  `merge` is the function that reads the
+    table (`merge_listing_parts` or `merge_day_parts`).  Returns the snapshot
+    path, or None when nothing is stored yet.
     """
-    def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        incoming = f"{table.rstrip('/')}/_incoming/{uuid.uuid4().hex}"
-        batch.write.parquet(incoming)
-        rows = spark.read.schema(batch.schema).parquet(incoming)
-        # the touched days form a calendar, bounded by the micro-batch's time span
-        days = [r[0] for r in rows.select("scrape_date").distinct().collect()]
-        if days:
-            storage.finish_swaps(spark, table, "scrape_date")
-            if storage.has_rows_folder(spark, table):
-                stored = spark.read.parquet(table).filter(F.col("scrape_date").isin(days))
-                merged = stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-            else:
-                merged = rows
-            storage.overwrite_partitions(merged, table, "scrape_date")
-        storage.delete_own(spark, incoming)
-    return write
+    if not storage.has_rows_folder(spark, root):
+        return None
+    upto = spark.read.parquet(root).agg(F.max("epoch")).first()[0]
+    return storage.publish_version(merge(stored_parts(spark, root)), _snapshots(root), f"upto={upto:012d}")
 
 
 def _item_stream(spark: SparkSession, items_path: str, schema, files_per_trigger: int | None) -> DataFrame:
@@ -128,6 +87,17 @@ def bronze_day_state(accepted: DataFrame) -> DataFrame:
     )
 
 
+def merge_day_parts(parts: DataFrame) -> DataFrame:
+    """`bronze_day_state` of several batches together, from its rows for each."""
+    return parts.groupBy("source_url", "scrape_date").agg(
+        F.max_by("scraped_at", "last_seq").alias("scraped_at"),
+        F.min_by(F.struct("scrape_run_id", "spider_version"), "first_seq").alias("_first"),
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
+        F.sum("sightings").alias("sightings"),
+    ).select("source_url", "scrape_date", "scraped_at", "_first.*", "first_seq", "last_seq", "sightings")
+
+
 def listing_state(accepted: DataFrame) -> DataFrame:
     """Per URL: first and last sighting and the number of sightings."""
     return accepted.groupBy("source_url").agg(
@@ -137,6 +107,15 @@ def listing_state(accepted: DataFrame) -> DataFrame:
     )
 
 
+def merge_listing_parts(parts: DataFrame) -> DataFrame:
+    """`listing_state` of several batches together, from its rows for each."""
+    return parts.groupBy("source_url").agg(
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
+        F.sum("sightings").alias("sightings"),
+    )
+
+
 def run_bronze_stream(spark: SparkSession, items_dir: str, out_table: str, quarantine_dir: str,
                       checkpoint_root: str, files_per_trigger: int | None = None,
                       available_now: bool = True):
@@ -149,8 +128,7 @@ def run_bronze_stream(spark: SparkSession, items_dir: str, out_table: str, quara
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     q_reject = (rejected.writeStream.format("parquet").option("path", quarantine_dir)
                 .option("checkpointLocation", f"{checkpoint_root}/quarantine").trigger(**trig).start())
-    q_state = (bronze_day_state(accepted).writeStream.outputMode("update")
-               .foreachBatch(_day_partition_upsert(out_table, ["source_url", "scrape_date"]))
+    q_state = (accepted.writeStream.foreachBatch(_store_parts(out_table, bronze_day_state, ["scrape_date"]))
                .option("checkpointLocation", f"{checkpoint_root}/state").trigger(**trig).start())
     return q_state, q_reject
 
@@ -160,18 +138,18 @@ def run_listing_state_stream(spark: SparkSession, items_dir: str, out_root: str,
     schema = spark.read.parquet(items_dir).schema
     tagged = cleanse.validate_items(_item_stream(spark, items_dir, schema, files_per_trigger))
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    return (listing_state(tagged.filter("is_valid")).writeStream.outputMode("update")
-            .foreachBatch(_epoch_append(out_root))
+    return (tagged.filter("is_valid").writeStream.foreachBatch(_store_parts(out_root, listing_state, []))
             .option("checkpointLocation", f"{checkpoint_root}/state").trigger(**trig).start())
 
 
-BRONZE_STATE_COLUMNS = ["source_url", "scrape_date", "scraped_at", "scrape_run_id", "spider_version",
-                        "first_seq", "last_seq", "sightings"]
+def bronze_stream_table(spark: SparkSession, table: str) -> DataFrame:
+    """The table kept by the bronze stream: one row per (URL, UTC day)."""
+    return merge_day_parts(stored_parts(spark, table))
 
 
-def bronze_stream_table(spark: SparkSession, table: str) -> DataFrame:
-    """The day-partitioned table kept by the bronze stream."""
-    return spark.read.parquet(table).select(*BRONZE_STATE_COLUMNS)
+def listing_stream_table(spark: SparkSession, root: str) -> DataFrame:
+    """The table kept by the listing-state stream: one row per URL."""
+    return merge_listing_parts(stored_parts(spark, root))
 
 
 def with_activity(state: DataFrame, window_days: int = 7) -> DataFrame:
@@ -197,4 +175,4 @@ def streaming_listing_state(spark: SparkSession, items_dir: str) -> DataFrame:
     scratch = storage.scratch_folder(spark, "streaming_listing_state")
     q = run_listing_state_stream(spark, items_dir, f"{scratch}/state_table", f"{scratch}/checkpoints")
     q.awaitTermination()
-    return with_activity(newest_per_key(spark, f"{scratch}/state_table", ["source_url"]))
+    return with_activity(listing_stream_table(spark, f"{scratch}/state_table"))
