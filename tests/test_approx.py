@@ -75,7 +75,7 @@ def test_distinct_counts_on_large_groups(spark):
     big = spark.range(60_000).selectExpr("'big' AS source_site", "'B' AS brand",
                                          "concat('seller-', id) AS seller_name", "sha2(cast(id % 30000 AS string), 256) AS dedup_hash")
     small = spark.range(99).selectExpr("'small' AS source_site", "'B' AS brand",
-                                       "concat('s', id) AS seller_name", "CAST(NULL AS string) AS dedup_hash")
+                                       "if(id = 0, '', concat('s', id)) AS seller_name", "CAST(NULL AS string) AS dedup_hash")
     got = {r.source_site: r for r in approx.approx_distinct_sellers(big.unionByName(small)).collect()}
     assert _within(got["big"].sellers, 60_000) and _within(got["big"].fingerprints, 30_000)
     assert got["small"].sellers == 99 and got["small"].fingerprints == 0

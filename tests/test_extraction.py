@@ -12,6 +12,7 @@ from vitrina import jobs
 from vitrina.operators import bronze as bronze_ops
 from vitrina.operators import extract
 from vitrina.plans import ingest
+from vitrina.sources.tables import prepare_session
 
 BLOCK = re.compile(r"<script[^>]*application/ld\+json[^>]*>(.*?)</script>", re.I | re.S)
 TYPES = {"Car", "Vehicle", "Product", "Offer"}
@@ -58,6 +59,7 @@ def test_jsonld_matches_python_reading(spark, data_root, folder):
 
 def test_jsonld_edge_pages(spark):
     # made-up pages for the test
+    prepare_session(spark)
     ld = '<script type="application/ld+json">{}</script>'
     htmls = {
         "array": ld.format('[{"@type": "Car", "name": "A"}, {"@type": "Car", "name": "B"}]'),
@@ -71,6 +73,7 @@ def test_jsonld_edge_pages(spark):
         "trailing_comma_nan_then_car": ld.format('{"@type": "Car",}') + ld.format('{"@type": "Car", "p": NaN}')
         + ld.format('{"@type": "Car", "name": "I \\" } ] {"}'),
         "array_with_text_after": ld.format('[{"@type": "Car"}] x') + ld.format('[{"@type": "Offer", "n": [1, {"k": "}"}]}]'),
+        "repeated_key": ld.format('{"@type": "Car", "name": "J", "seller": 1, "seller": 2}'),
         "none": "<html><body><p>no data</p></body></html>",
         "null_page": None,
     }
@@ -78,6 +81,7 @@ def test_jsonld_edge_pages(spark):
         [(k, "detail", h) for k, h in htmls.items()], "request_url string, kind string, html string"
     ).withColumn("fetched_at", F.current_timestamp())
     rows = extract.jsonld_entities(pages).collect()
+    assert '"seller":2' in next(r.json_ld for r in rows if r.request_url == "repeated_key")
     assert len(rows) == len(htmls)
     _compare(rows, lambda r: htmls[r.request_url])
 

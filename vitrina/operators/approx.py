@@ -38,7 +38,8 @@ def approx_segment_median_price(silver: DataFrame, as_of: datetime) -> DataFrame
 def approx_distinct_sellers(silver: DataFrame) -> DataFrame:
     """Rows, and estimated distinct sellers and fingerprints, per site and brand."""
     def distinct(c: str):
-        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K)), F.lit(0)).cast("bigint")
+        value = F.concat(F.lit("="), F.col(c))  # a sketch ignores empty text, which is a value like any other
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LG_K)), F.lit(0)).cast("bigint")
 
     return silver.groupBy("source_site", "brand").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -128,13 +128,11 @@ def segment_price_changes(bronze: DataFrame) -> DataFrame:
 
     A listing's brand is the one of its latest bronze row.
     """
-    changes = silver_ops.price_history(bronze)
-    typed = silver_ops.typed_listings(bronze)
-    brands = typed.groupBy("source_url").agg(
-        F.max_by("brand", F.struct("scraped_at", "id")).alias("brand")
-    )
-    joined = changes.join(brands, "source_url", "left")
-    return joined.groupBy("brand").agg(
+    of_advert = Window.partitionBy("source_url").orderBy("scraped_at", "id")
+    latest = F.last("brand").over(of_advert.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    typed = silver_ops.typed_listings(bronze).select("id", "source_url", "scraped_at", "price_usd", "brand")
+    changes = silver_ops.price_changes(typed.withColumn("brand", latest), keep=["brand"])
+    return changes.groupBy("brand").agg(
         F.count(F.lit(1)).alias("changes"),
         F.countDistinct("listing_id").alias("listings_changed"),
         F.count_if(F.col("change_amount") < 0).alias("cuts"),
@@ -165,20 +163,21 @@ def seller_site_overlap(silver: DataFrame, as_of: datetime) -> DataFrame:
 def rolling_segment_price(bronze: DataFrame, days: int = 7) -> DataFrame:
     """Sliding `days`-day mean of bronze sighting prices per brand and UTC day.
 
-    Sightings are first summed per (brand, day); a dense calendar per brand is
-    then scanned by a range window over day numbers, so each window partition
-    holds one row per day, not one per sighting.
+    Sightings are first summed per (brand, day), and each day's row also fills
+    the days up to the next one, so the windows scan one row per day, not one
+    per sighting.
     """
     rows = bronze.select(
         F.trim(F.get_json_object("raw_data", "$.brand")).alias("brand"),
         F.get_json_object("raw_data", "$.price_usd").try_cast("double").alias("price"),
         F.to_date("scraped_at").alias("day"),
-        "scrape_date",
     ).filter(F.col("brand").isNotNull() & (F.col("brand") != "") & F.col("price").isNotNull())
     daily = rows.groupBy("brand", "day").agg(F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_s"))
-    span = rows.groupBy("brand").agg(F.min("scrape_date").alias("_lo"), F.max("scrape_date").alias("_hi"))
-    calendar = span.select("brand", F.explode(F.sequence("_lo", "_hi")).alias("day"))
-    dense = calendar.join(daily, ["brand", "day"], "left").withColumn("_d", F.unix_date("day"))
+    last = F.coalesce(F.date_sub(F.lead("day").over(Window.partitionBy("brand").orderBy("day")), 1), "day")
+    filled = daily.withColumn("_last", last).select("brand", "day", "_n", "_s", F.explode(F.sequence("day", "_last")).alias("_day"))
+    own = F.col("_day") == F.col("day")
+    dense = filled.select("brand", F.col("_day").alias("day"), F.when(own, F.col("_n")).alias("_n"),
+                          F.when(own, F.col("_s")).alias("_s"), F.unix_date("_day").alias("_d"))
     w = Window.partitionBy("brand").orderBy("_d").rangeBetween(-(days - 1), 0)
     n = F.sum(F.coalesce("_n", F.lit(0))).over(w)
     s = F.sum("_s").over(w)

@@ -26,12 +26,14 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
     Dates derived from instants (UTC days, 24-hour periods) are computed in a
     UTC session; adaptive execution re-plans joins and coalesces partitions
-    from runtime statistics and splits skewed join partitions.
+    from runtime statistics and splits skewed join partitions.  JSON objects
+    on stored pages may repeat a key; the last one counts.
     """
     conf = spark.conf
     conf.set("spark.sql.session.timeZone", "UTC")
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
