@@ -44,6 +44,28 @@ def test_removal_matches_every_string(spark):
     assert passages.keep_first_passages(frame.limit(0)).count() == 0
 
 
+def test_removal_is_the_same_where_anchors_are_crowded(spark, monkeypatch):
+    docs = made_up_docs()
+    frame = spark.createDataFrame(docs, "doc_id long, text string, check string, places int")
+    every = {h for _, text, *_ in docs for h in passages.anchors((text or "").encode())[1].tolist()}
+    monkeypatch.setattr(passages, "crowded_anchors", lambda *_: {h for h in every if h % 3})
+    found = passages.keep_first_passages(frame).collect()
+    assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found), key=str) == expected_rows(docs)
+
+
+def test_a_phrase_in_ever_new_surroundings_is_crowded(spark):
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    phrase = "Share this advert with all of your friends!"
+    same = text(300)
+    docs = [(text(80) + phrase + text(80),) for _ in range(200)] + [(same + text(60),) for _ in range(200)]
+    frame = spark.createDataFrame(docs, "text string").selectExpr("cast(text as binary) as text")
+    found = passages.crowded_anchors(frame, 150, sample=1)
+    inside = set(passages._hashes(np.frombuffer(phrase.encode(), np.uint8)).tolist())
+    assert found & inside
+    assert not found & set(passages.anchors(same[:250].encode())[1].tolist())
+
+
 def test_every_passage_holds_an_anchor_in_long_texts():
     rng = np.random.default_rng(2)
     for text in (rng.integers(97, 101, 150_000, np.uint8).tobytes(), b"x" * 70_000, rng.integers(0, 255, 51, np.uint8).tobytes()):

@@ -7,12 +7,14 @@ same anchor.  Anchors seen in one document only are dropped.  The strings of a
 group of anchors are then sorted from their last column to their first: each
 round reads the transform, which is the symbol in front of every suffix in
 sorted order, and inserts that symbol.  Neighbours whose common prefix reaches
-50 bytes are copies of one passage.  Groups are bounded in size and travel in
-the shuffle's sequential files.
+50 bytes are copies of one passage.  An anchor with very many different strings
+would fill its group; those strings are cut into single passages, which are
+dealt over all groups.  Groups travel in the shuffle's sequential files.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +32,10 @@ _WINDOW = PASSAGE - ANCHOR + 1
 _BLOCK = 1 << 16
 # Anchors of about this many documents are handled by one group.
 GROUP_DOCS = 4000
+# Anchors with about this many different strings are spread over all groups.
+CROWDED = 20_000
+# One block of text in this many is read to find them.
+_SAMPLE = 64
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -223,6 +229,37 @@ def _anchor(piece: bytes) -> bytes:
     return piece[1 + piece[0] : 1 + piece[0] + ANCHOR]
 
 
+def crowded_anchors(docs: DataFrame, limit: int, sample: int = _SAMPLE) -> set[int]:
+    """Hashes of anchors with about `limit` different strings around them, or more.
+
+    The count is an estimate from one block of text in `sample`.  It decides only
+    how strings are compared, not what is found.
+    """
+
+    def look(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            seen = set()
+            for text in part.column(0):
+                text = text.as_py()
+                for start in range(0, len(text), _BLOCK):
+                    block = text[start : start + _BLOCK]
+                    if zlib.crc32(block) % sample == 0 and len(places := anchors(block)[0]):
+                        seen.update((anchor, zlib.crc32(piece)) for piece, _, anchor in _strings(block, places))
+            if seen:
+                found, pieces = zip(*seen)
+                yield pa.RecordBatch.from_arrays([pa.array(np.array(found, np.uint64).view(np.int64)), pa.array(pieces, pa.int64())], ["anchor", "piece"])
+
+    strings = docs.select("text").mapInArrow(look, "anchor long, piece long").distinct()
+    many = strings.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") * sample >= limit)
+    return {row.anchor % (1 << 64) for row in many.select("anchor").collect()}
+
+
+def _single_passages(piece: bytes, low: int) -> Iterator[tuple[bytes, int]]:
+    """The passages of a string, each as a string of its own with its offset."""
+    for i in range(len(piece) - PASSAGE):
+        yield bytes([piece[0] - i]) + piece[1 + i : 1 + i + PASSAGE], low + i
+
+
 def whole_copies(docs: DataFrame) -> DataFrame:
     """(doc_id, copies): hashes of the texts under an id that an earlier id holds too."""
     texts = saved(docs.select("doc_id", F.md5("text").alias("digest"), F.xxhash64("text").alias("check")), "passages")
@@ -231,11 +268,11 @@ def whole_copies(docs: DataFrame) -> DataFrame:
     return saved(copied.groupBy("doc_id").agg(F.collect_set("check").alias("copies")), "passages")
 
 
-def repeated_runs(docs: DataFrame, copies: DataFrame, groups: int) -> DataFrame:
+def repeated_runs(docs: DataFrame, copies: DataFrame, groups: int, crowded: set[int]) -> DataFrame:
     """(doc_id, runs): starts of passages that an earlier document holds.
 
     `docs` has doc_id and text as bytes, `copies` is its `whole_copies`; those
-    get no runs.  Each run carries the hash of its text,
+    get no runs.  `crowded` are its `crowded_anchors`.  Each run carries the hash of its text,
     which tells rows that repeat a doc_id with another text apart.
     """
     checked = docs.join(copies, "doc_id", "left").select("doc_id", "text", F.xxhash64("text").alias("check"), "copies")
@@ -249,16 +286,18 @@ def repeated_runs(docs: DataFrame, copies: DataFrame, groups: int) -> DataFrame:
             rows = []
             for doc_id, text, check, places in zip(*(part.column(i).to_pylist() for i in range(4))):
                 for piece, low, anchor in _strings(text, np.frombuffer(b"".join(places), "<u4")):
-                    rows.append((piece, doc_id, check, low, anchor))
-                    if seen.setdefault(piece, doc_id) > doc_id:
-                        seen[piece] = doc_id
+                    single = anchor in crowded
+                    for piece, low in _single_passages(piece, low) if single else ((piece, low),):
+                        rows.append((piece, doc_id, check, low, zlib.crc32(piece) if single else anchor, int(single)))
+                        if seen.setdefault(piece, doc_id) > doc_id:
+                            seen[piece] = doc_id
             out, run = [], None
-            for piece, doc_id, check, low, anchor in rows:
+            for piece, doc_id, check, low, home, single in rows:
                 if seen[piece] == doc_id:
-                    out.append((anchor % groups, piece, doc_id, check, low, 0))
+                    out.append((home % groups, piece, doc_id, check, low, single))
                     continue
                 end = low + len(piece) - PASSAGE  # a copy of an earlier string needs no comparison
-                if run and run[:2] == [doc_id, check] and run[2] <= low <= run[3]:
+                if run and run[:2] == [doc_id, check] and run[2] <= low <= run[3] + 1:
                     run[3] = max(run[3], end)
                 else:
                     run = [doc_id, check, low, end]
@@ -275,7 +314,8 @@ def repeated_runs(docs: DataFrame, copies: DataFrame, groups: int) -> DataFrame:
         if len(rest):
             code, pieces = pd.factorize(rest["piece"])
             owner = rest["doc_id"].groupby(code).min().to_numpy()
-            anchor = pd.factorize(np.array([_anchor(p) for p in pieces], object))[0]
+            single = rest["whole"].groupby(code).max().tolist()
+            anchor = pd.factorize(np.array([p if alone else _anchor(p) for p, alone in zip(pieces, single)], object))[0]
             at = np.flatnonzero(np.bincount(anchor)[anchor] > 1)  # only these can share part of a string
             least = dict(zip(at.tolist(), first_owners([pieces[i] for i in at], owner[at]) if len(at) else []))
             for c, doc_id, check, low, first in zip(code.tolist(), *(rest[n].tolist() for n in ("doc_id", "check", "low")), owner[code].tolist()):
@@ -308,7 +348,7 @@ def keep_first_passages(docs: DataFrame) -> DataFrame:
     groups = max(64, -(-known.count() // GROUP_DOCS))
     copies = whole_copies(known)
     # Both joins of the texts use one exchange: each has the plain texts on its left.
-    gone = repeated_runs(known, copies, groups).join(copies, "doc_id", "full")
+    gone = repeated_runs(known, copies, groups, crowded_anchors(known, CROWDED)).join(copies, "doc_id", "full")
     nameless = texts.filter("doc_id is null")
     joined = known.join(gone, "doc_id", "left").unionByName(nameless, allowMissingColumns=True).select(
         "doc_id", "text", F.xxhash64("text").alias("check"), "copies", "runs")
