@@ -16,7 +16,9 @@ import struct
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _FIRST = 0x100
 _BYTE_CHARS = {b: _FIRST + b for b in range(256)}
 _CACHE_PIECES = 500_000
+# Encoded rows leave a task in batches of about this many ids.
+_BATCH_IDS = 1 << 18
 _BPE, _NORMAL, _UNKNOWN = 2, 1, 2
 
 
@@ -120,6 +124,39 @@ def decode_documents(encoded: DataFrame, coder: ByteBPE, ids: str = "ids") -> Da
     return encoded.withColumn("decoded", decoded(F.col(ids)))
 
 
+def encode_checked(docs: DataFrame, coder: ByteBPE) -> DataFrame:
+    """(doc_id, source, n_tokens, ids, intact) per row of `docs(doc_id, source, text)`.
+
+    Each whole text is encoded once; `intact` tells whether its ids decode to
+    its bytes again.  Null texts count as empty and have no ids.  Rows leave
+    the task in small batches, so a batch of long texts takes little memory.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(coder)
+    schema = "doc_id long, source string, n_tokens int, ids array<int>, intact boolean"
+
+    def packed(rows: pa.RecordBatch, ids: list[np.ndarray], intact: list[bool]) -> pa.RecordBatch:
+        sizes = np.array([len(i) for i in ids], np.int32)
+        lists = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), np.concatenate(ids))
+        columns = [rows.column(0), rows.column(1), pa.array(sizes), lists, pa.array(intact)]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "source", "n_tokens", "ids", "intact"])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = shared.value
+        for batch in batches:
+            start, ids, intact, held = 0, [], [], 0
+            for i, text in enumerate(batch.column(2)):
+                text = text.as_py() or ""
+                found = coder.encode(text)
+                intact.append(coder.decode(found) == text.encode())
+                ids.append(np.array(found, np.int32))
+                held += len(found)
+                if held >= _BATCH_IDS or i == batch.num_rows - 1:
+                    yield packed(batch.slice(start, len(ids)), ids, intact)
+                    start, ids, intact, held = i + 1, [], [], 0
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string")).mapInArrow(encode, schema)
+
+
 def token_digests(docs: DataFrame, coder: ByteBPE) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) per row of `docs(doc_id, text)`.
 

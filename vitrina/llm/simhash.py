@@ -175,7 +175,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits
     another.  Rows that repeat a kept doc_id stay.
     """
     copies = near_duplicate_groups(docs, shingle, max_bits).filter("doc_id != component_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, docs["doc_id"] == F.col("copy_id"), "left_anti")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return rows.join(copies, F.col("row.doc_id") == F.col("copy_id"), "left_anti").select("row.*")
 
 
 def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
