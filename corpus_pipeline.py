@@ -9,7 +9,6 @@ executor costs no more than its own stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrina.llm import bpe, exact_dedup, mixing, quality, simhash
 from vitrina.llm.common import saved, table
@@ -37,12 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_corpus(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
-    coder = bpe.open_coder()
-    encoded = bpe.encode_documents(docs.select("doc_id", "source", "text"), coder)
-    text = F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
-    return bpe.decode_documents(encoded, coder).select(
-        "row.doc_id", "row.source", F.size("ids").alias("n_tokens"), "ids", (F.col("decoded") == text).alias("intact")
-    )
+    return bpe.encode_checked(docs.select("doc_id", "source", "text"), bpe.open_coder())
 
 
 STAGES = [
