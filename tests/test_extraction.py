@@ -116,7 +116,7 @@ def test_marketplace_items_odd_product_data(spark):
     hilux = got[f"{host}/autos-usados/toyota-hilux-2019/555"]
     assert (hilux.condition, hilux.price_raw, hilux.brand_raw, hilux.year_raw) == ("Usado", "$12,000", "Toyota", "2019")
     assert hilux.mileage_raw == "45,000 km" and hilux.location_city == "David"
-    rio = got[f"{host}/autos-usados/kia-rio-2024/777"]
+    rio = got[f"{host}/autos-nuevos/kia-rio-2024/777"]
     assert rio.title == "Kia Rio 2024" and rio.year_raw == "2024" and rio.price_raw is None
     assert rio.condition == "Nuevo"
     fit = got[f"{host}/autos-usados/honda-fit-2015/888"]
@@ -194,3 +194,26 @@ def test_pages_land_again_and_again_with_unique_ids(spark, sf001):
         bronze = spark.createDataFrame(rows, bronze.select(*bronze_ops.BRONZE_COLUMNS).schema)
     ids = [r.id for r in rows]
     assert len(ids) == len(set(ids)) and max(ids) <= 10 * len(items)
+
+
+SITE = "https://www.mercadoauto.example"
+
+
+@pytest.mark.parametrize("request_path, final_path, source_path, ad_id", [
+    ("/autos-usados/kia-rio/12", "/autos-usados/kia-rio/12", "/autos-usados/kia-rio/12", 12),
+    ("/autos-usados/kia-rio/12", "/autos-usados/kia-rio-lx/12", "/autos-usados/kia-rio-lx/12", 12),
+    ("/autos-nuevos/kia-rio/12?ref=home", "/item/12", "/autos-nuevos/kia-rio/12", 12),
+    ("/item/12?ref=home", "/item/12", "/autos-usados/12", 12),
+    ("/item/kia", "/item/kia?x=/9", "/item/kia?x=/9", None),
+    ("/autos-usados/kia-rio/12?ref=home", "/", "/autos-usados/kia-rio/12?ref=home", 12),
+    ("/autos-usados/kia-rio/12?ref=home", None, "/autos-usados/kia-rio/12?ref=home", 12),
+    ("/cars/2008/31", "/ITEM/31", "/ITEM/31", 2008),
+    ("/cars/abc?next=/123", "/cars/abc", "/cars/abc", None),
+    ("/cars/abc#/123", "/cars/abc", "/cars/abc", None),
+])
+def test_canonical_address_of_each_kind_of_page(spark, request_path, final_path, source_path, ad_id):
+    final_url = None if final_path is None else SITE + final_path
+    page = [("detail", "mercadoauto", SITE + request_path, final_url, None)]
+    pages = spark.createDataFrame(page * 2, "kind string, source_site string, request_url string, final_url string, fetched_at timestamp")
+    found = extract.canonical_urls(pages).collect()
+    assert [(r.ad_id, r.source_url) for r in found] == [(ad_id, SITE + source_path)] * 2

@@ -15,6 +15,8 @@ SILVER_MIN_YEAR = 1995
 # Largest odometer reading kept while cleansing, and when read from a page title.
 MILEAGE_MAX_KM = 1_000_000
 PAGE_KM_MAX = 500_000
+# Mileage above this for every year of a vehicle's age is implausible.
+KM_A_YEAR_MAX = 60_000
 # Smallest group reported by the market tables.
 MIN_GROUP_LISTINGS = 2
 # A price more than this fraction above or below the market is flagged.

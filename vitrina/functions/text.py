@@ -52,7 +52,7 @@ def uuid_from_md5(c: Column) -> Column:
 
 
 def first_digit_segment(url: Column) -> Column:
-    """Numeric advert id: the first `/digits` segment that is followed by a
-    slash, query, fragment or the end of the URL (`/cars/2008/31` -> 2008)."""
-    seg = F.regexp_extract(url, r"/([0-9]+)(?:[/?#].*)?$", 1)
-    return F.nullif(seg, F.lit("")).try_cast("bigint")
+    """Numeric advert id: the first path segment made only of digits
+    (`/cars/2008/31` -> 2008).  Query and fragment don't belong to the path."""
+    path = F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*|[?#](?s:.*)$", "")
+    return F.nullif(F.regexp_extract(path, r"/([0-9]+)(?:/|$)", 1), F.lit("")).try_cast("bigint")

@@ -8,7 +8,7 @@ tables and can be overridden.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from pyspark.sql.types import ArrayType, MapType
 
 from vitrina import config
 from vitrina.config import utc
-from vitrina.operators import approx, bronze, cleanse, extract, gold, identity, market, models, monitor, silver
-from vitrina.plans import ingest, refresh
+from vitrina.operators import approx, bronze, cleanse, extract, gold, identity, market, models, monitor, pricing, silver
+from vitrina.plans import ingest, market_close, refresh
 from vitrina.sources import storage
 from vitrina.sources.tables import read_table, table_path
 from vitrina.streaming import items as stream_items
@@ -456,3 +456,40 @@ def listing_price_bands(spark, base, as_of: datetime = REPORT_AS_OF):
 
 def site_price_index(spark, base, as_of: datetime = REPORT_AS_OF):
     return market.site_price_index(_t(spark, base, "silver_listings"), as_of)
+
+
+# ---- the same vehicles and adverts over time -------------------------------------
+
+# First day and end of the crawls stored in the april_ tables.
+APRIL_START = utc(2024, 4, 1)
+APRIL_END = utc(2024, 4, 22)
+
+
+def comparable_prices(spark, base, as_of: datetime = REPORT_AS_OF):
+    return pricing.comparable_prices(_t(spark, base, "silver_listings"), as_of)
+
+
+def matched_price_index(spark, base):
+    return pricing.matched_price_index(silver.typed_listings(_wide(spark, base, "bronze_listings")))
+
+
+def relisted_vehicles(spark, base):
+    return identity.relisted_vehicles(silver.typed_listings(_wide(spark, base, "april_sightings")))
+
+
+def suspect_mileage(spark, base, as_of: datetime = APRIL_END):
+    facts = extract.og_title_facts(_t(spark, base, "april_pages"))
+    return monitor.suspect_mileage(_t(spark, base, "april_listings"), facts, as_of)
+
+
+def crawl_gaps(spark, base):
+    return monitor.crawl_gaps(_t(spark, base, "april_runs"), _t(spark, base, "april_sightings"))
+
+
+def daily_market_close(spark, base, first: datetime = APRIL_START, end: datetime = APRIL_END):
+    """Every day from `first` to before `end`, closed one after the other."""
+    days = [(first + timedelta(days=i)).date() for i in range((end - first).days)]
+    return market_close.close_market(
+        spark, storage.scratch_folder(spark, "market-close"), _wide(spark, base, "april_sightings"), _t(spark, base, "april_runs"),
+        _t(spark, base, "brand_aliases"), _t(spark, base, "silver_listings"), days,
+    ).select("day", "status", *market_close.COUNTS)

@@ -11,9 +11,10 @@ share (`join_single`), and the label table is checkpointed to shared storage eac
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.operators.silver import whole_days
 from vitrina.sources import storage
 
 
@@ -92,3 +93,52 @@ def vehicle_identity_clusters(bronze: DataFrame) -> DataFrame:
     return labels.join(stats, "label").select(
         "source_url", F.col("label").alias("cluster_id"), "cluster_size", "sites"
     )
+
+
+VEHICLE = ["source_site", "_seller", "_brand", "_model", "year", "mileage_km"]
+
+
+def relisted_vehicles(typed: DataFrame) -> DataFrame:
+    """Vehicles advertised again under a new URL after their advert had ended.
+
+    `typed` holds sightings as `typed_listings` reads them.  A vehicle is a
+    site, seller, brand, model, year and mileage; an advert lasts from its first
+    to its last sighting.  It is a relisting if others of the vehicle started
+    before it and all of those had ended by then.
+
+    Whether an advert is one depends on its start and on the latest end among
+    earlier starts.  That running maximum is taken over each day's starts and,
+    separately, over the days before, so a vehicle with very many adverts is
+    spread over its days.
+    """
+    known = typed.filter(
+        F.col("brand").isNotNull() & F.col("model").isNotNull() & F.col("year").isNotNull() & (F.col("mileage_km") != 0)
+    ).withColumns({"_brand": F.lower("brand"), "_model": F.lower("model"), "_seller": F.struct("seller_name")})
+    priced = F.when(F.col("price_usd").isNotNull(), F.struct("scraped_at", "id", "price_usd"))
+    adverts = known.groupBy(*VEHICLE, "source_url").agg(
+        F.min("scraped_at").alias("_start"), F.max("scraped_at").alias("_end"),
+        F.max(F.struct("scraped_at", "id", "brand", "model", "source_url")).alias("_latest"),
+        F.min(priced).alias("_first_priced"), F.max(priced).alias("_last_priced"),
+    )
+    starts = adverts.groupBy(*VEHICLE, "_start").agg(
+        F.count(F.lit(1)).alias("_adverts"), *[F.max(c).alias(c) for c in ("_end", "_latest", "_last_priced")],
+        F.min("_first_priced").alias("_first_priced"),
+    ).withColumn("_day", F.to_date("_start"))
+    earlier = lambda *part: Window.partitionBy(*part).rowsBetween(Window.unboundedPreceding, -1)
+    days = starts.groupBy(*VEHICLE, "_day").agg(F.max("_end").alias("_end")).select(
+        *VEHICLE, "_day", F.max("_end").over(earlier(*VEHICLE).orderBy("_day")).alias("_before_today")
+    )
+    today = F.max("_end").over(earlier(*VEHICLE, "_day").orderBy("_start"))
+    ended = F.greatest("_before_today", "_today")
+    swept = starts.withColumn("_today", today).join(days, [*VEHICLE, "_day"])
+    vehicles = swept.groupBy(*VEHICLE).agg(
+        F.sum("_adverts").alias("adverts"), F.sum(F.when(ended < F.col("_start"), F.col("_adverts")).otherwise(0)).alias("relistings"),
+        F.min("_start").alias("first_seen_at"), F.max("_end").alias("last_seen_at"), F.max("_latest").alias("_latest"),
+        F.min("_first_priced").alias("_first_priced"), F.max("_last_priced").alias("_last_priced"),
+    ).filter("relistings > 0")
+    return vehicles.select(
+        "source_site", "_seller.seller_name", "_latest.brand", "_latest.model", "year", "mileage_km", "adverts", "relistings",
+        "first_seen_at", "last_seen_at", whole_days(F.col("first_seen_at"), F.col("last_seen_at")).alias("days_on_market"),
+        F.col("_first_priced.price_usd").alias("first_price"), F.col("_last_priced.price_usd").alias("last_price"),
+        F.col("_latest.source_url").alias("latest_url"),
+    )

@@ -64,15 +64,32 @@ def constraint_checks(tables: dict[str, DataFrame], not_null: dict[str, list[str
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
+BRONZE_NOT_NULL = ["id", "source_site", "source_url", "raw_data", "scraped_at"]
+
+
 def bronze_data_tests(bronze: DataFrame, runs: DataFrame) -> DataFrame:
     """The bronze and run-table tests of the daily flow."""
     return constraint_checks(
         {"bronze": bronze, "scrape_runs": runs},
-        not_null={"bronze": ["id", "source_site", "source_url", "raw_data", "scraped_at"], "scrape_runs": ["id"]},
+        not_null={"bronze": BRONZE_NOT_NULL, "scrape_runs": ["id"]},
         unique={"bronze": ["id"], "scrape_runs": ["id"]},
     )
 
 
+def bronze_failures_by_day(bronze: DataFrame) -> DataFrame:
+    """(day, rule, failures) of the bronze tests that fail on the rows of each
+    `scrape_date` taken alone."""
+    nulls = bronze.groupBy("scrape_date").agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in BRONZE_NOT_NULL])
+    rules = F.explode(F.array(*[
+        F.struct(F.lit(f"not_null_bronze_{c}").alias("rule"), F.col(c).alias("failures")) for c in BRONZE_NOT_NULL
+    ]))
+    repeated = bronze.filter(F.col("id").isNotNull()).groupBy("scrape_date", "id").count().filter("count > 1")
+    per_day = repeated.groupBy("scrape_date").agg(F.count(F.lit(1)).alias("failures"))
+    return nulls.select(F.col("scrape_date").alias("day"), rules.alias("_r")).select("day", "_r.*").unionByName(
+        per_day.select(F.col("scrape_date").alias("day"), F.lit("unique_bronze_id").alias("rule"), "failures")
+    ).filter("failures > 0")
+
+
 def source_freshness(bronze: DataFrame, as_of: datetime) -> DataFrame:
     """Age of the newest bronze sighting: pass, warn past 30 h, error past 48 h."""
     newest = bronze.agg(F.max("scraped_at").alias("max_scraped_at"))
@@ -176,3 +193,38 @@ def listing_audit(silver: DataFrame, facts: DataFrame) -> DataFrame:
         F.when(ok, "OK").otherwise("DIFF").alias("verdict"),
         F.coalesce(F.col("mileage_km") == F.col("_page_km"), F.lit(False)).alias("exact_match"),
     )
+
+
+
+def suspect_mileage(silver: DataFrame, facts: DataFrame, as_of: datetime, most_km: int = config.PAGE_KM_MAX,
+                    most_km_a_year: int = config.KM_A_YEAR_MAX) -> DataFrame:
+    """Active listings with more mileage than a vehicle of their age can have,
+    beside the figure on their stored page.
+
+    New and future model years count as one year old; without a year only
+    `most_km` applies.  Of several pages the latest that states a mileage
+    counts, then the smallest text.
+    """
+    age = F.greatest(F.lit(as_of.year) - F.col("year"), F.when(F.col("year").isNotNull(), 1))
+    too_much = (F.col("mileage_km") > most_km) | F.coalesce(F.col("mileage_km") > most_km_a_year * age, F.lit(False))
+    suspects = silver.filter(F.col("is_active") & too_much).select("listing_id", "source_url", "year", "mileage_km")
+    newest_first = F.struct((-F.unix_micros("fetched_at")).alias("t"), "km_text")
+    pages = facts.filter(F.col("km_text").isNotNull()).groupBy(F.col("request_url").alias("source_url")).agg(
+        F.min_by(F.struct("km_text", "km"), newest_first).alias("_page")
+    )
+    return suspects.join(pages, "source_url", "left").select(
+        "listing_id", "source_url", "year", "mileage_km", F.col("_page.km_text").alias("page_km_text"), F.col("_page.km").alias("page_km")
+    )
+
+
+def crawl_gaps(runs: DataFrame, sightings: DataFrame) -> DataFrame:
+    """UTC days on which a site's crawls report success but landed nothing.
+
+    A run belongs to the day it started on.  `listings_found` is what the runs
+    claim to have found: 0 for an empty crawl, more if rows were lost.
+    """
+    succeeded = runs.filter(F.col("status") == "completed").groupBy(
+        F.col("spider_name").alias("source_site"), F.to_date("started_at").alias("day")
+    ).agg(F.count(F.lit(1)).alias("runs"), F.coalesce(F.sum("listings_found"), F.lit(0)).alias("listings_found"))
+    landed = sightings.select("source_site", F.col("scrape_date").alias("day")).distinct()
+    return succeeded.join(landed, ["source_site", "day"], "left_anti")
