@@ -111,7 +111,7 @@ def site_distribution(spark, base, as_of: datetime = REPORT_AS_OF):
 
 def dealer_comparison(spark, base, as_of: datetime = REPORT_AS_OF):
     silver = _t(spark, base, "silver_listings")
-    return gold.dealer_comparison(silver, gold.market_summary(silver, as_of), as_of)
+    return gold.dealer_comparison(silver, gold.segment_means(silver, as_of), as_of)
 
 
 def price_trends(spark, base, as_of: datetime = REPORT_AS_OF):
@@ -120,7 +120,7 @@ def price_trends(spark, base, as_of: datetime = REPORT_AS_OF):
 
 def seller_analysis(spark, base, as_of: datetime = REPORT_AS_OF):
     silver = _t(spark, base, "silver_listings")
-    return gold.seller_analysis(silver, gold.market_summary(silver, as_of), as_of)
+    return gold.seller_analysis(silver, gold.segment_means(silver, as_of), as_of)
 
 
 def seller_top_brands(spark, base, as_of: datetime = REPORT_AS_OF):
@@ -129,7 +129,7 @@ def seller_top_brands(spark, base, as_of: datetime = REPORT_AS_OF):
 
 def active_listings(spark, base, as_of: datetime = REPORT_AS_OF):
     silver = _t(spark, base, "silver_listings")
-    return gold.active_listings(silver, gold.market_summary(silver, as_of))
+    return gold.active_listings(silver, gold.segment_means(silver, as_of))
 
 
 # ---- bronze ----------------------------------------------------------------
@@ -319,7 +319,7 @@ def field_completeness(spark, base):
 
 def system_status(spark, base, as_of: datetime = REPORT_AS_OF):
     stored = _t(spark, base, "silver_listings")
-    return monitor.system_status(_t(spark, base, "bronze_listings"), stored, gold.market_summary(stored, as_of), as_of)
+    return monitor.system_status(_t(spark, base, "bronze_listings"), stored, gold.segment_means(stored, as_of), as_of)
 
 
 def listings_per_site(spark, base):
@@ -417,7 +417,11 @@ def streaming_listing_state(spark, base):
 
 
 def daily_price_windows(spark, base):
-    on_time, _ = stream_windows.daily_price_windows(_t(spark, base, "raw_items"))
+    """Daily windows of the sightings that came in time.  The stored table also
+    counts the late ones per day and site."""
+    path = storage.scratch_folder(spark, "price-windows")
+    stream_windows.count_windows(_t(spark, base, "raw_items")).write.parquet(path)
+    on_time, _ = stream_windows.split_windows(spark.read.parquet(path))
     return on_time
 
 

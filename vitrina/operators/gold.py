@@ -3,10 +3,11 @@
 A segment is (brand, model, year).  "Live" listings are active, priced and
 last seen within the active window before `as_of`.  Rounding is half away
 from zero.  Means are computed as decimal sum / count and rounded once, so
-they are exact; medians are interpolated (`percentile`).
+they are exact; medians are interpolated, and those of prices are found by
+ranges of values (`operators.medians`).
 
-Every report is one hash aggregation with map-side partial aggregation, so a
-hot segment or seller is combined inside each task before the shuffle.  The
+Every report is a hash aggregation with map-side partial aggregation, so a hot
+segment or seller is combined inside each task before the shuffle.  The
 market summary is small (one row per segment); adaptive execution broadcasts
 it when its measured size allows.
 """
@@ -19,7 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina import config
+from vitrina.operators.medians import exact_median
 
+# Prices are ordered within ranges of this many dollars to find a median.
+PRICE_RANGE = 1000
 SEGMENT = ["brand", "model", "year"]
 
 
@@ -49,6 +53,16 @@ def market_input(silver: DataFrame, as_of: datetime) -> DataFrame:
     return live_listings(silver, as_of).filter(_in_price_range() & _segment_known())
 
 
+def segment_means(silver: DataFrame, as_of: datetime) -> DataFrame:
+    """Listings and mean price per segment of 2+ listings: the part of the
+    market summary that other reports compare prices with."""
+    agg = market_input(silver, as_of).groupBy(*SEGMENT).agg(
+        F.count(F.lit(1)).alias("total_listings"), F.sum("price_usd").alias("_price_sum")
+    ).filter(F.col("total_listings") >= config.MIN_GROUP_LISTINGS)
+    mean = exact_mean(F.col("_price_sum"), F.col("total_listings"), 0, "decimal(12,0)")
+    return agg.select(*SEGMENT, "total_listings", mean.alias("avg_price"))
+
+
 def market_summary(silver: DataFrame, as_of: datetime) -> DataFrame:
     """Volume, price and time-on-market statistics per segment of 2+ listings."""
     rows = market_input(silver, as_of)
@@ -59,7 +73,6 @@ def market_summary(silver: DataFrame, as_of: datetime) -> DataFrame:
         # avoids the row expansion of a distinct aggregate
         F.size(F.collect_set("source_site")).cast("bigint").alias("sites_count"),
         F.sum(price).alias("_price_sum"),
-        F.percentile(price, 0.5).alias("_price_median"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
         F.stddev_samp(price.cast("double")).alias("_price_sd"),
@@ -68,6 +81,7 @@ def market_summary(silver: DataFrame, as_of: datetime) -> DataFrame:
         F.min("first_seen_at").alias("data_from"),
         F.max("last_seen_at").alias("data_to"),
     ).filter(F.col("total_listings") >= config.MIN_GROUP_LISTINGS)
+    agg = agg.join(exact_median(rows, SEGMENT, "price_usd", PRICE_RANGE, "_price_median"), SEGMENT)
     n = F.col("total_listings")
     mean = F.col("_price_sum").cast("double") / n
     return agg.select(
@@ -180,16 +194,16 @@ def price_trends(silver: DataFrame, as_of: datetime, tz: str = config.REPORT_TZ)
         & F.col("year").between(config.SILVER_MIN_YEAR, as_of.year + 1)
         & _segment_known()
     ).withColumn("fecha", F.to_date(F.from_utc_timestamp("last_seen_at", tz)))
-    agg = rows.groupBy("fecha", *SEGMENT, "source_site").agg(
+    keys = ["fecha", *SEGMENT, "source_site"]
+    agg = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("listings_count"),
         F.sum("price_usd").alias("_price_sum"),
-        F.percentile("price_usd", 0.5).alias("_median"),
         F.min("price_usd").alias("min_price"),
         F.max("price_usd").alias("max_price"),
         F.sum("mileage_km").alias("_km_sum"),
         F.count("mileage_km").alias("_km_n"),
     ).filter(F.col("listings_count") >= config.MIN_GROUP_LISTINGS)
-    return agg.select(
+    return agg.join(exact_median(rows, keys, "price_usd", PRICE_RANGE, "_median"), keys).select(
         "fecha",
         *SEGMENT,
         "source_site",

@@ -15,7 +15,7 @@ from vitrina import config
 from vitrina.functions.text import strip_ws
 from vitrina.operators import silver as silver_ops
 from vitrina.operators.approx import QUANTILE_ACCURACY
-from vitrina.operators.gold import SEGMENT, exact_mean, live_listings, market_summary
+from vitrina.operators.gold import SEGMENT, exact_mean, live_listings, segment_means
 
 
 def brand_market_share(silver: DataFrame, as_of: datetime) -> DataFrame:
@@ -213,7 +213,7 @@ def field_completeness(silver: DataFrame) -> DataFrame:
 def listing_price_bands(silver: DataFrame, as_of: datetime) -> DataFrame:
     """Live listings per segment and site below, within and above the
     pricing band around their segment's market mean."""
-    market = market_summary(silver, as_of).select(*SEGMENT, F.col("avg_price").alias("_mkt"))
+    market = segment_means(silver, as_of).select(*SEGMENT, F.col("avg_price").alias("_mkt"))
     rows = live_listings(silver, as_of).join(market, SEGMENT, "inner")
     price, mkt = F.col("price_usd"), F.col("_mkt")
     return rows.groupBy(*SEGMENT, "source_site").agg(
@@ -235,7 +235,7 @@ def site_price_index(silver: DataFrame, as_of: datetime) -> DataFrame:
     percentile, which would keep every ratio of a site in one task.  The
     mean is exact.
     """
-    market = market_summary(silver, as_of).select(*SEGMENT, F.col("avg_price").alias("_mkt"))
+    market = segment_means(silver, as_of).select(*SEGMENT, F.col("avg_price").alias("_mkt"))
     rows = live_listings(silver, as_of).join(market, SEGMENT, "inner").withColumn(
         "_ratio", F.try_divide(F.col("price_usd").cast("double"), F.col("_mkt").cast("double"))
     )

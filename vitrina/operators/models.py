@@ -113,14 +113,19 @@ def time_to_sell_model(silver: DataFrame, first_seen_before: datetime, holdout_s
     """Probability that an advert is gone within `horizon_days` of first
     being seen, from its attributes and its price against the segment median
     (a regularised logistic regression on one-hot sites and brands and
-    standardised numeric features)."""
+    standardised numeric features).  Medians and all other statistics come from
+    the training rows alone."""
     rows = silver.filter(F.col("first_seen_at") < F.lit(first_seen_before))
     sold = (~F.col("is_active")) & (
         F.col("last_seen_at") <= F.col("first_seen_at") + F.expr(f"INTERVAL {horizon_days} DAYS")
     )
-    seg_median = rows.groupBy("brand", "model", "year").agg(F.percentile("price_usd", 0.5).alias("_seg_median"))
-    base = rows.join(seg_median, ["brand", "model", "year"], "left").select(
+    rows = rows.join(lexical_tail(rows.select("listing_id"), "listing_id", holdout_share), "listing_id")
+    seg_median = rows.filter(~F.col("in_holdout")).groupBy("brand", "model", "year").agg(
+        F.percentile("price_usd", 0.5).alias("_seg_median")
+    )
+    data = rows.join(seg_median, ["brand", "model", "year"], "left").select(
         "listing_id",
+        "in_holdout",
         F.coalesce(sold, F.lit(False)).alias("sold_30d"),
         _named("brand"),
         _named("source_site"),
@@ -129,9 +134,7 @@ def time_to_sell_model(silver: DataFrame, first_seen_before: datetime, holdout_s
         F.log(F.col("price_usd").cast("double")).alias("log_price"),
         F.try_divide(F.col("price_usd").cast("double"), F.col("_seg_median")).alias("price_pos"),
         F.col("seller_name").isNotNull().cast("double").alias("has_seller"),
-    )
-    flagged = lexical_tail(base.select("listing_id"), "listing_id", holdout_share)
-    data = base.join(flagged, "listing_id").withColumn("label", F.col("sold_30d").cast("double"))
+    ).withColumn("label", F.col("sold_30d").cast("double"))
     numeric = ["year_d", "mileage_d", "log_price", "price_pos"]
     pipeline = Pipeline(stages=[
         *_categorical(["brand", "source_site"]),

@@ -40,22 +40,32 @@ def flag_late(items: DataFrame, lateness_hours: int = 48, range_rows: int = RANG
     return flagged.withColumn("is_late", late).drop("_range", "_before", "_seen_max")
 
 
-def daily_price_windows(items: DataFrame, lateness_hours: int = 48) -> tuple[DataFrame, DataFrame]:
-    """(windows, late rows): per UTC day and site, sightings, priced rows and
-    mean parsed price of on-time accepted rows; and the late rows per day and site."""
+def count_windows(items: DataFrame, lateness_hours: int = 48) -> DataFrame:
+    """Per UTC day and site: sightings, priced rows and mean parsed price of the
+    accepted rows that came in time, and the number of late ones."""
     valid, _ = cleanse.split_valid(items)
     flagged = flag_late(valid.select("ingest_seq", "source_site", "scraped_at", "price_raw"), lateness_hours)
-    flagged = flagged.withColumns({
-        "price": parse_price(F.col("price_raw")),
-        "window_start": F.date_trunc("day", "scraped_at"),
-    })
-    on_time = flagged.filter(~F.col("is_late")).groupBy("window_start", "source_site").agg(
-        F.count(F.lit(1)).alias("sightings"),
+    price = F.when(~F.col("is_late"), parse_price(F.col("price_raw")))
+    rows = flagged.select("source_site", "is_late", price.alias("price"), F.date_trunc("day", "scraped_at").alias("window_start"))
+    return rows.groupBy("window_start", "source_site").agg(
+        F.count_if(~F.col("is_late")).alias("sightings"),
         F.count("price").alias("priced"),
         F.avg("price").alias("avg_price"),
+        F.count_if("is_late").alias("late_rows"),
+    )
+
+
+def split_windows(counted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(windows with rows in time, late rows per day and site) of `count_windows`."""
+    return (
+        counted.filter("sightings > 0").drop("late_rows"),
+        counted.filter("late_rows > 0").select("window_start", "source_site", "late_rows"),
     )
-    late = flagged.filter("is_late").groupBy("window_start", "source_site").agg(F.count(F.lit(1)).alias("late_rows"))
-    return on_time, late
+
+
+def daily_price_windows(items: DataFrame, lateness_hours: int = 48) -> tuple[DataFrame, DataFrame]:
+    """Both results of `split_windows`, straight from the items."""
+    return split_windows(count_windows(items, lateness_hours))
 
 
 def price_windows_stream(stream: DataFrame, lateness: str = "48 hours") -> DataFrame:
