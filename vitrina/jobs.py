@@ -8,7 +8,7 @@ tables and can be overridden.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, MapType
 from vitrina import config
 from vitrina.config import utc
 from vitrina.operators import approx, bronze, cleanse, extract, gold, identity, market, models, monitor, pricing, silver
-from vitrina.plans import ingest, market_close, refresh
+from vitrina.plans import data_tests, ingest, market_close, refresh
 from vitrina.sources import storage
 from vitrina.sources.tables import read_table, table_path
 from vitrina.streaming import items as stream_items
@@ -490,10 +490,25 @@ def crawl_gaps(spark, base):
     return monitor.crawl_gaps(_t(spark, base, "april_runs"), _t(spark, base, "april_sightings"))
 
 
+def _april_days(first: datetime, end: datetime) -> list[date]:
+    return [(first + timedelta(days=i)).date() for i in range((end - first).days)]
+
+
 def daily_market_close(spark, base, first: datetime = APRIL_START, end: datetime = APRIL_END):
     """Every day from `first` to before `end`, closed one after the other."""
-    days = [(first + timedelta(days=i)).date() for i in range((end - first).days)]
     return market_close.close_market(
         spark, storage.scratch_folder(spark, "market-close"), _wide(spark, base, "april_sightings"), _t(spark, base, "april_runs"),
-        _t(spark, base, "brand_aliases"), _t(spark, base, "silver_listings"), days,
+        _t(spark, base, "brand_aliases"), _t(spark, base, "silver_listings"), _april_days(first, end),
     ).select("day", "status", *market_close.COUNTS)
+
+
+def data_test_history(spark, base, first: datetime = APRIL_START, end: datetime = APRIL_END):
+    """Failures of each data test by the end of every day from `first` to before `end`."""
+    root = storage.scratch_folder(spark, "data-tests")
+    filled = ["id", "source_site", "source_url", "raw_data", "scraped_at"]
+    data_tests.run_data_tests(spark, root, [
+        data_tests.CheckedTable("april_sightings", _t(spark, base, "april_sightings"), F.col("scrape_date"), filled,
+                                [["id"], ["source_url", "scrape_date"]]),
+        data_tests.CheckedTable("april_runs", _t(spark, base, "april_runs"), F.to_date("started_at"), ["id"], [["id"]]),
+    ], _april_days(first, end))
+    return data_tests.results_by_day(spark, root)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from vitrina.operators import bronze as bronze_ops
 from vitrina.operators import gold, monitor
 from vitrina.operators import silver as silver_ops
+from vitrina.plans import data_tests
 from vitrina.sources import storage
 
 
@@ -129,7 +130,8 @@ def append_price_history(spark: SparkSession, bronze: DataFrame, root: str, vers
 
 
 def daily_flow(spark: SparkSession, root: str, run_logs: DataFrame, bronze: DataFrame, aliases: DataFrame,
-               runs: DataFrame, as_of: datetime, start: DataFrame | None = None) -> FlowResult:
+               runs: DataFrame, as_of: datetime, start: DataFrame | None = None,
+               landed_days: list[date] | None = None) -> FlowResult:
     """One daily run, with its tables stored under `root`.
 
     The latest crawl batch decides whether to transform.  If so, failing data
@@ -139,6 +141,10 @@ def daily_flow(spark: SparkSession, root: str, run_logs: DataFrame, bronze: Data
     by `as_of`; a retry keeps the versions that are complete.  `start` is the
     silver table to refresh when `root` holds none yet.
 
+    `landed_days` names the days that gained or changed rows since the last run:
+    only those are tested, and earlier results are added.  Without it, all days
+    are tested.
+
     `summary` has one row per step: (step, rows, status).
     """
     rollup = monitor.run_rollup(monitor.run_metrics(run_logs))
@@ -149,9 +155,17 @@ def daily_flow(spark: SparkSession, root: str, run_logs: DataFrame, bronze: Data
     ddl = "step string, rows bigint, status string"
     if not go:
         return FlowResult(False, None, {}, spark.createDataFrame(steps, ddl))
-    failing = [r for r in monitor.bronze_data_tests(bronze, runs).collect() if r["status"] == "fail"]
+    tables = [
+        data_tests.CheckedTable("bronze", bronze, F.col("scrape_date"), monitor.BRONZE_NOT_NULL, [["id"]]),
+        data_tests.CheckedTable("scrape_runs", runs, F.to_date("started_at"), ["id"], [["id"]]),
+    ]
+    if landed_days is None:
+        every = reduce(DataFrame.union, [t.rows.select(t.day.alias("day")) for t in tables]).distinct()
+        landed_days = [r["day"] for r in every.filter("day is not null").collect()]
+    data_tests.run_data_tests(spark, f"{root}/data_tests", tables, landed_days)
+    failing = data_tests.failing_rules(spark, f"{root}/data_tests")
     if failing:
-        raise DataTestError(", ".join(f"{r['rule']}: {r['failures']} failures" for r in failing))
+        raise DataTestError(", ".join(failing))
     steps.append(("data_tests", 0, "pass"))
     version = version_name(as_of)
     before = _version_before(spark, f"{root}/silver", version)
