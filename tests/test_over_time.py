@@ -10,8 +10,9 @@ from decimal import Decimal
 import pytest
 
 from vitrina.config import utc
-from vitrina.operators import identity, monitor, pricing
+from vitrina.operators import identity, monitor, pricing, versions
 from vitrina.operators.silver import typed_listings
+from vitrina.plans import refresh
 
 
 def at(day, hour=0):
@@ -123,3 +124,35 @@ def test_crawl_gaps_need_a_successful_run_and_no_sighting(spark):
     landed = spark.createDataFrame([("a", at(1).date())] * 3 + [("b", at(0).date()), ("B", at(1).date())], "source_site string, scrape_date date")
     found = [(r.source_site, r.day.isoformat(), r.runs, r.listings_found) for r in monitor.crawl_gaps(runs, landed).collect()]
     assert sorted(found) == [("a", "2024-01-01", 2, 5), ("b", "2024-01-02", 1, 0)]
+
+
+# ---- histories ---------------------------------------------------------------
+
+def test_versions_extended_day_by_day_equal_versions_of_everything(spark, tmp_path):
+    kia = lambda price, **more: {"brand": "Kia", "price_usd": price} | more
+    rows = [("a", at(d), kia(9000)) for d in (0, 1, 2)] + [
+        ("a", at(3), kia(8000)), ("a", at(4), kia(9000)), ("a", at(11), kia(9000)), ("a", at(18, 1), kia(9000)),
+        ("b", at(2), kia(None)), ("b", at(3), kia(None)), ("b", at(4), kia(None, seller_name="S")), ("c", at(18), kia(1)),
+    ]
+    typed = sightings(spark, rows)
+    whole = versions.dated_versions(versions.extend_versions(typed), at(20))
+    found = sorted((r.source_url, r.version_no, r.sightings, (r.valid_from - dt.datetime(2024, 1, 1)).days,
+                    r.valid_to and (r.valid_to - dt.datetime(2024, 1, 1)).days) for r in whole.collect())
+    assert found == [("a", 1, 3, 0, 3), ("a", 2, 1, 3, 4), ("a", 3, 2, 4, 18), ("a", 4, 1, 18, None),
+                     ("b", 1, 2, 2, 4), ("b", 2, 1, 4, 11), ("c", 1, 1, 18, None)]
+    for day in (1, 2, 4, 5, 5, 19):  # one day is run twice
+        stored = refresh.store_listing_versions(spark, typed, str(tmp_path), at(day))
+    daily = versions.dated_versions(stored, at(20))
+    assert sorted(map(str, daily.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_crawl_runs_are_traced_to_new_adverts(spark):
+    runs = spark.createDataFrame([("r1", "s", at(0), "completed", 9), ("idle", "s", at(1), None, None)],
+                                 "id string, spider_name string, started_at timestamp, status string, listings_found int")
+    made = [(1, "a", 0, "r1", {}), (1, "a", 0, "r1", {}), (2, "b", 0, "r1", {"price_usd": 3, "year": 1900}), (3, "c", 0, "r1", {"year": 1900}),
+            (4, "b", 1, "lost", {}), (5, "a", 1, None, {}), (6, "d", 1, None, {"location_city": "CARACAS"})]
+    frame = spark.createDataFrame([(i, "s", u, at(d), run, json.dumps(p)) for i, u, d, run, p in made],
+                                  "id long, source_site string, source_url string, scraped_at timestamp, scrape_run_id string, raw_data string")
+    counts = ["known", "landed", "kept", "bad_price", "bad_year", "bad_city", "new_adverts"]
+    found = {r.run_id: tuple(r[c] for c in counts) for r in monitor.crawl_run_trace(runs, typed_listings(frame), utc(2024, 4, 22)).collect()}
+    assert found == {"r1": (True, 3, 1, 1, 1, 0, 1), "idle": (True, 0, 0, 0, 0, 0, 0), "lost": (False, 1, 1, 0, 0, 0, 1), None: (False, 2, 1, 0, 0, 1, 0)}

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, MapType
 
 from vitrina import config
 from vitrina.config import utc
-from vitrina.operators import approx, bronze, cleanse, extract, gold, identity, market, models, monitor, pricing, silver
+from vitrina.operators import approx, bronze, cleanse, extract, gold, identity, market, models, monitor, pricing, silver, versions
 from vitrina.plans import data_tests, ingest, market_close, refresh
 from vitrina.sources import storage
 from vitrina.sources.tables import read_table, table_path
@@ -512,3 +512,18 @@ def data_test_history(spark, base, first: datetime = APRIL_START, end: datetime
         data_tests.CheckedTable("april_runs", _t(spark, base, "april_runs"), F.to_date("started_at"), ["id"], [["id"]]),
     ], _april_days(first, end))
     return data_tests.results_by_day(spark, root)
+
+
+def crawl_run_trace(spark, base, as_of: datetime = APRIL_END):
+    return monitor.crawl_run_trace(_t(spark, base, "april_runs"), silver.typed_listings(_wide(spark, base, "april_sightings")), as_of)
+
+
+def time_on_market_curve(spark, base):
+    return market.time_on_market_curve(_t(spark, base, "silver_listings"))
+
+
+def listing_versions(spark, base, as_of: datetime = FRESHNESS_AS_OF):
+    """Versions stored up to a day before `as_of`, then extended by the last day."""
+    root, typed = storage.scratch_folder(spark, "versions"), silver.typed_listings(_wide(spark, base, "bronze_listings"))
+    refresh.store_listing_versions(spark, typed, root, as_of - timedelta(days=1))
+    return versions.dated_versions(refresh.store_listing_versions(spark, typed, root, as_of), as_of)

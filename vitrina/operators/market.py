@@ -313,3 +313,20 @@ def price_cut_speed(bronze: DataFrame) -> DataFrame:
         F.round("_median_days", 1).alias("median_days_to_first_cut"),
         exact_mean(F.col("_pct_sum"), F.col("_pct_n"), 2, "decimal(12,2)").alias("avg_first_cut_pct"),
     )
+
+
+def time_on_market_curve(silver: DataFrame) -> DataFrame:
+    """Share of each brand's adverts still online after a number of days.
+
+    Live adverts count as having lasted at least as long as they have so far
+    (the product-limit estimate).  Adverts are counted per brand and number of
+    days first, so the windows run over days, not adverts.
+    """
+    days = silver.groupBy("brand", F.col("days_on_market").alias("days")).agg(
+        F.count(F.lit(1)).alias("_adverts"), F.count_if(~F.col("is_active")).alias("ended")
+    )
+    brand = Window.partitionBy("brand")
+    at_risk = F.sum("_adverts").over(brand.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0))
+    steps = days.withColumn("at_risk", at_risk).filter("ended > 0")
+    left = F.product(1 - F.col("ended") / F.col("at_risk")).over(brand.orderBy("days").rowsBetween(Window.unboundedPreceding, 0))
+    return steps.select("brand", "days", "at_risk", "ended", left.alias("still_online"))

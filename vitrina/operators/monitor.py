@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina import config
-from vitrina.operators.silver import latest_page_facts
+from vitrina.operators.silver import broken_rule, latest_page_facts
 
 GIVE_UP_MARKERS = ("Gave up retrying", "closespider_timeout", "closespider_errorcount")
 
@@ -228,3 +228,27 @@ def crawl_gaps(runs: DataFrame, sightings: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("runs"), F.coalesce(F.sum("listings_found"), F.lit(0)).alias("listings_found"))
     landed = sightings.select("source_site", F.col("scrape_date").alias("day")).distinct()
     return succeeded.join(landed, ["source_site", "day"], "left_anti")
+
+
+def crawl_run_trace(runs: DataFrame, typed: DataFrame, as_of: datetime) -> DataFrame:
+    """How many of each crawl run's sightings landed, passed the quality rules,
+    and were the first of their advert.
+
+    `typed` holds sightings as `typed_listings` reads them; copies with the same
+    id count once.  Sightings whose run is unknown get a row of their own per
+    run id, null included.
+    """
+    judged = typed.dropDuplicates(["id"]).withColumn("_broken", broken_rule(as_of)).select(
+        F.col("scrape_run_id").alias("run_id"), "source_url", "scraped_at", "id", "_broken"
+    )
+    firsts = judged.filter("_broken is null").groupBy("source_url").agg(F.min_by(F.struct("run_id"), F.struct("scraped_at", "id")).alias("_run"))
+    found = {"landed": F.lit(True), "kept": F.col("_broken").isNull(), **{f"bad_{r}": F.col("_broken") == r for r in ("price", "year", "city")}}
+    counts = judged.groupBy("run_id").agg(*[F.count_if(c).alias(name) for name, c in found.items()], F.lit(0).cast("long").alias("new_adverts"))
+    new = firsts.groupBy("_run.run_id").agg(*[F.lit(0).cast("long").alias(name) for name in found], F.count(F.lit(1)).alias("new_adverts"))
+    columns = [*found, "new_adverts"]
+    traced = counts.unionByName(new).groupBy("run_id").agg(*[F.sum(c).alias(c) for c in columns])
+    known = runs.select("id", F.col("spider_name").alias("source_site"), "started_at", "status", "listings_found")
+    return known.join(traced, known["id"] == traced["run_id"], "full").select(
+        F.coalesce("id", "run_id").alias("run_id"), F.col("id").isNotNull().alias("known"), "source_site", "started_at", "status",
+        "listings_found", *[F.coalesce(c, F.lit(0)).alias(c) for c in columns],
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators import bronze as bronze_ops
-from vitrina.operators import gold, monitor
+from vitrina.operators import gold, monitor, versions
 from vitrina.operators import silver as silver_ops
 from vitrina.plans import data_tests
 from vitrina.sources import storage
@@ -129,6 +129,21 @@ def append_price_history(spark: SparkSession, bronze: DataFrame, root: str, vers
     return changes
 
 
+def store_listing_versions(spark: SparkSession, typed: DataFrame, root: str, as_of: datetime) -> DataFrame:
+    """Extend the advert versions stored under `root` by the sightings stamped
+    before `as_of` that the version before did not have.
+
+    Each call stores one whole table named by `as_of`; a retry keeps it.
+    """
+    version = version_name(as_of)
+    before = _version_before(spark, root, version)
+    mark = None if before is None else before.agg(F.max("last_seen_at")).first()[0]
+    new = typed.filter(F.col("scraped_at") < F.lit(as_of))
+    if mark is not None:
+        new = new.filter(F.col("scraped_at") > F.lit(mark))
+    return _stored_once(spark, root, version, lambda: versions.extend_versions(new, before))
+
+
 def daily_flow(spark: SparkSession, root: str, run_logs: DataFrame, bronze: DataFrame, aliases: DataFrame,
                runs: DataFrame, as_of: datetime, start: DataFrame | None = None,
                landed_days: list[date] | None = None) -> FlowResult:
