@@ -33,6 +33,19 @@ def test_blocks_spread_over_redirects_but_not_past_an_allow_rule(spark):
     assert url_filter.judge_pages(pages.limit(0)).count() == 0
 
 
+def test_blocks_spread_over_relative_and_encoded_links(spark):
+    canonical = '<link rel="canonical" href="{}">'
+    blocked = canonical.format("https://ads.net/p?a=1&amp;b=2")
+    links = ["page2.html", "../up", "?id=3", "/root?x=1&amp;y=2", "//b.org/host", "http://[broken"]
+    targets = ["http://a.org/d/e/page2.html", "http://a.org/d/up", "http://a.org/d/e/f?id=3", "http://a.org/root?x=1&y=2", "http://b.org/host"]
+    hub = [(i, "http://a.org/d/e/f", canonical.format(link)) for i, link in enumerate(links)]
+    leaves = [(10 + i, url, None) for i, url in enumerate(targets)]
+    pages = spark.createDataFrame([*hub, *leaves, (20, "http://a.org/root?x=1&y=2", blocked), (21, "http://a.org/d/page2.html", None)],
+                                  "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_pages(pages).collect()}
+    assert found == dict.fromkeys([*range(6), *range(10, 15), 20], "block") | {21: "allow"}
+
+
 def brute_force(rows, k):
     best = {}
     for q, v in rows:

@@ -7,8 +7,11 @@ blocks the rest.  An explicit allow rule always wins for the page it names.
 
 from __future__ import annotations
 
+from html import unescape
 from pathlib import Path
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,20 +42,29 @@ def page_key(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path_of(url), F.regexp_extract(url, _PARTS, 3)))
 
 
+def resolved(url: str | None, target: str) -> str | None:
+    """Where a link on page `url` leads, as a browser reads it; null if it is malformed."""
+    try:
+        return urljoin(url or "", unescape(target))
+    except ValueError:
+        return None
+
+
+@F.pandas_udf("string")
+def _resolved(urls: pd.Series, targets: pd.Series) -> pd.Series:
+    return pd.Series([resolved(u, t) for u, t in zip(urls, targets)], dtype=object)
+
+
 def link_edges(pages: DataFrame) -> DataFrame:
     """(a, b) page keys joined by a canonical link or a redirect in `pages(url, html)`.
 
-    Targets may be absolute, start with `//`, or start at the host's root.
+    Only the pages that have such a link are resolved in Python.
     """
     canonical = F.regexp_extract(F.regexp_extract("html", _CANONICAL, 0), r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(F.regexp_extract("html", _REFRESH, 0), r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
-    target = F.col("target")
-    full = (
-        F.when(target.contains("://"), target).when(target.startswith("//"), F.concat(F.lit("http:"), target))
-        .when(target.startswith("/"), F.concat(F.lit("http://"), host_of(F.col("url")), target))
-    )
-    found = pages.select("url", F.explode(F.array(canonical, refresh)).alias("target")).filter(target != "")
-    return found.select(page_key(F.col("url")).alias("a"), page_key(full).alias("b")).filter("a != b")
+    found = pages.select("url", F.explode(F.array(canonical, refresh)).alias("target")).filter("target != ''")
+    ends = found.select("url", _resolved("url", "target").alias("target"))
+    return ends.select(page_key(F.col("url")).alias("a"), page_key(F.col("target")).alias("b")).filter("a != b")
 
 
 def apply_rules(urls: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
