@@ -14,6 +14,7 @@ from urllib.parse import urljoin
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from vitrina.llm.common import UPPER, saved, table
 from vitrina.llm.components import connected_components
@@ -50,7 +51,7 @@ def resolved(url: str | None, target: str) -> str | None:
         return None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _resolved(urls: pd.Series, targets: pd.Series) -> pd.Series:
     return pd.Series([resolved(u, t) for u, t in zip(urls, targets)], dtype=object)
 
