@@ -16,7 +16,9 @@ from pyspark.sql.types import ArrayType, MapType
 
 from vitrina import config
 from vitrina.config import utc
-from vitrina.operators import approx, bronze, cleanse, extract, gold, identity, market, models, monitor, pricing, silver, versions
+from vitrina.operators import (
+    approx, bronze, cleanse, extract, gold, identity, market, market_history as history, models, monitor, pricing, silver, versions,
+)
 from vitrina.plans import data_tests, ingest, market_close, refresh
 from vitrina.sources import storage
 from vitrina.sources.tables import read_table, table_path
@@ -527,3 +529,17 @@ def listing_versions(spark, base, as_of: datetime = FRESHNESS_AS_OF):
     root, typed = storage.scratch_folder(spark, "versions"), silver.typed_listings(_wide(spark, base, "bronze_listings"))
     refresh.store_listing_versions(spark, typed, root, as_of - timedelta(days=1))
     return versions.dated_versions(refresh.store_listing_versions(spark, typed, root, as_of), as_of)
+
+
+# First and last day of the stored bronze sightings.
+HISTORY_DAYS = (date(2024, 1, 1), date(2024, 3, 21))
+
+
+def market_history(spark, base, as_of: datetime = CRAWL_END):
+    kept = silver.quality_filter(silver.typed_listings(_wide(spark, base, "bronze_listings")), as_of)
+    cleaned = silver.clean_models(silver.brand_lookup_join(kept, _t(spark, base, "brand_aliases")))
+    return history.market_history(cleaned, *HISTORY_DAYS)
+
+
+def price_signal_outcomes(spark, base, first_seen_before: datetime = SELL_COHORT_END):
+    return history.price_signal_outcomes(_t(spark, base, "silver_listings"), first_seen_before)
