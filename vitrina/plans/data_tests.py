@@ -1,13 +1,17 @@
 """Data tests that grow with each day instead of reading all history again.
 
-Tests for missing values add up over the days.  For unique values, each day's
-values are stored in order, under the day.  A new day's values are looked up
-among those of earlier days, and only in files whose range of values they can
-lie in; ids and days that keep rising touch hardly any.
+Tests for missing values add up over the days.  For unique values, the values
+of the tested days are stored in order.  A new day's values are looked up among
+those of earlier days, and only in files whose range of values they can lie in;
+ids and days that keep rising touch hardly any.
+
+Every run stores its values and results as one version each, the results last.
+For a day that was tested more than once, the newest run counts.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -78,25 +82,33 @@ def run_data_tests(spark: SparkSession, root: str, tables: list[CheckedTable], d
     """
     if not days:
         return
-    path = f"{root}/values"
-    tested = spark.createDataFrame([(d,) for d in days], "day date")
-    # an empty entry for every day, so that a day left without rows is replaced too
-    entries = tested.select("day", F.lit("").alias("rule"), F.lit("").alias("value"), F.lit(0).cast("long").alias("n"))
-    values = reduce(DataFrame.unionByName, [v for table in tables for v in _values(table, days)], entries)
+    run = f"run={time.time_ns()}"
+    values = reduce(DataFrame.unionByName, [v for table in tables for v in _values(table, days)])
     in_order = values.repartitionByRange("rule", "value").sortWithinPartitions("rule", "value")
-    storage.overwrite_partitions(in_order, path, "day")
-    stored = spark.read.parquet(path)
-    new = stored.filter(F.col("day").isin(days))
-    before = _earlier_counts(new, stored.filter(F.col("day") < F.lit(min(days))))
-    up_to = Window.partitionBy("rule", "value").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    counted = new.join(before, ["rule", "value"], "left").withColumn("landed", F.coalesce("before", F.lit(0)) + F.sum("n").over(up_to))
-    repeated = counted.filter((F.col("landed") > 1) & (F.col("landed") - F.col("n") <= 1))
+    new = spark.read.parquet(storage.publish_version(in_order, f"{root}/values", run))
+    landed = F.sum("n").over(Window.partitionBy("rule", "value").orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    earlier = _current(spark, root, "values")
+    if earlier is not None:
+        before = _earlier_counts(new, earlier.filter(F.col("day") < F.lit(min(days))))
+        new = new.join(before, ["rule", "value"], "left")
+        landed = landed + F.coalesce("before", F.lit(0))
+    repeated = new.withColumn("landed", landed).filter((F.col("landed") > 1) & (F.col("landed") - F.col("n") <= 1))
     found = [_missing(table, days) for table in tables]
     found.append(repeated.groupBy("day", "rule").agg(F.count(F.lit(1)).alias("new_failures")))
-    rules = [r for table in tables for r in table.rules()]
-    every = tested.select("day", F.explode(F.array(*map(F.lit, rules))).alias("rule"))
+    rules = F.array(*[F.lit(r) for table in tables for r in table.rules()])
+    every = spark.createDataFrame([(d,) for d in days], "day date").select("day", F.explode(rules).alias("rule"))
     results = every.join(reduce(DataFrame.unionByName, found), ["day", "rule"], "left").fillna(0, ["new_failures"])
-    storage.overwrite_partitions(results.coalesce(1), f"{root}/results", "day")
+    storage.publish_version(results, f"{root}/results", run)
+
+
+def _current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The stored values or results, each day's from the newest run that finished."""
+    runs = storage.completed_versions(spark, f"{root}/results")
+    if not runs:
+        return None
+    read = lambda part: spark.read.option("basePath", f"{root}/{part}").parquet(*[f"{root}/{part}/{r}" for r in runs])
+    newest = read("results").groupBy("day").agg(F.max("run").alias("run"))
+    return read(name).join(newest, ["day", "run"], "left_semi").drop("run")
 
 
 def results_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -104,13 +116,12 @@ def results_by_day(spark: SparkSession, root: str) -> DataFrame:
 
     `failures` counts everything that had landed by the end of the day.
     """
-    results = spark.read.parquet(f"{root}/results")
     so_far = F.sum("new_failures").over(Window.partitionBy("rule").orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
-    counted = results.select("day", "rule", so_far.alias("failures"), "new_failures")
+    counted = _current(spark, root, "results").select("day", "rule", so_far.alias("failures"), "new_failures")
     return counted.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
 def failing_rules(spark: SparkSession, root: str) -> list[str]:
     """The rules that fail over everything tested so far, with their failures."""
-    totals = spark.read.parquet(f"{root}/results").groupBy("rule").agg(F.sum("new_failures").alias("n")).filter("n > 0")
+    totals = _current(spark, root, "results").groupBy("rule").agg(F.sum("new_failures").alias("n")).filter("n > 0")
     return [f"{r['rule']}: {r['n']} failures" for r in totals.orderBy("rule").collect()]
