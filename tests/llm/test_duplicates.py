@@ -62,6 +62,15 @@ def test_small_capacity_splits_buckets_but_keeps_every_key(docs, spark):
     assert len(depth) > 1
 
 
+def test_text_with_most_rows_is_shared_among_owners_and_merged_again(spark):
+    rows = [(i, "Same text" if i % 3 else f"text {i}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    keys = docs.selectExpr("xxhash64(lower(text)) AS key")
+    assert max(r.owners for r in exact_dedup.bucket_directory(keys, 8).collect()) >= 200 / 8
+    found = {r.keep_id: r.group_size for r in exact_dedup.duplicate_index(docs, capacity=8).collect()}
+    assert found == {299: 200} | {i: 1 for i in range(0, 300, 3)}
+
+
 def test_exact_duplicates_match_sql(spark, sf001):
     documents = duckdb.read_parquet(f"{sf001}/documents.parquet")
     sql = (exact_dedup.SQL_FILE).read_text()

@@ -3,9 +3,10 @@
 Texts are placed by the leading bits of a 64-bit key.  The directory starts
 with one bucket and doubles while buckets are overfull: each cell of its
 finest level belongs to the longest-lived bucket that fits the capacity.  The
-index holds one entry per distinct text.  Its tasks own whole buckets, and so
-ranges of keys; texts that share a key are chained side by side and told apart
-by comparing all their bytes.  Everything is DataFrame work inside the JVM.
+directory decides which task receives a row.  That task owns the bucket's range
+of keys: it chains the texts that meet at a key and tells them apart by all
+their bytes.  The index keeps one entry per distinct text, by bucket and key.
+Everything is DataFrame work inside the JVM.
 """
 
 from __future__ import annotations
@@ -21,46 +22,49 @@ SQL_FILE = Path(__file__).with_name("exact_duplicates.sql")
 
 # Levels of the directory: at most 65,536 cells, so it can always be broadcast.
 MAX_DEPTH = 16
+# Rows that one owner task takes from a bucket.
+BUCKET_ROWS = 4096
 
 
 def bucket_directory(keys: DataFrame, capacity: int) -> DataFrame:
-    """(cell, bucket) for every occupied cell of the finest directory level.
+    """(cell, bucket, owners) for every occupied cell of the finest directory level.
 
-    `keys` has one column `key`.  A bucket named `d:p` holds the keys whose
-    first d bits are p.  It is the shallowest one around its cell with at most
-    `capacity` keys; a cell still overfull at the last level keeps them all.
+    `keys` has one column `key`, with one row per document.  A bucket named
+    `d:p` holds the keys whose first d bits are p.  It is the shallowest one
+    around its cell with at most `capacity` rows.  A cell still overfull at the
+    last level keeps them all, and as many tasks own it as its rows fill.
     """
-    cells = keys.groupBy(F.shiftrightunsigned("key", 64 - MAX_DEPTH).alias("cell")).agg(F.count(F.lit(1)).alias("n"))
+    cells = saved(keys.groupBy(F.shiftrightunsigned("key", 64 - MAX_DEPTH).alias("cell")).agg(F.count(F.lit(1)).alias("n")), "exact-cells")
     levels = cells.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(MAX_DEPTH)))).withColumn(
         "prefix", F.expr(f"shiftright(cell, {MAX_DEPTH} - depth)")
     )
     full = levels.groupBy("depth", "prefix").agg(F.sum("n").alias("n"))
-    fits = full.filter((F.col("n") <= capacity) | (F.col("depth") == MAX_DEPTH)).select("depth", "prefix")
+    fits = full.filter((F.col("n") <= capacity) | (F.col("depth") == MAX_DEPTH))
     return (
         levels.select("cell", "depth", "prefix").join(fits, ["depth", "prefix"])
-        .groupBy("cell").agg(F.min(F.struct("depth", "prefix")).alias("b"))
-        .select("cell", F.concat_ws(":", "b.depth", "b.prefix").alias("bucket"))
+        .groupBy("cell").agg(F.min(F.struct("depth", "prefix", "n")).alias("b"))
+        .select("cell", F.concat_ws(":", "b.depth", "b.prefix").alias("bucket"), F.ceil(F.col("b.n") / capacity).alias("owners"))
     )
 
 
-def duplicate_index(docs: DataFrame, capacity: int = 100_000) -> DataFrame:
+def duplicate_index(docs: DataFrame, capacity: int = BUCKET_ROWS) -> DataFrame:
     """One entry per distinct text of `docs(doc_id, text)`.
 
     Columns: bucket, key, text_sha256, keep_id (the largest id; null if no row
-    has one) and group_size.  Copies merge inside each task before they move,
-    so a text that fills a third of the table stays one row per task.
+    has one) and group_size.  A text that fills a third of the table overfills
+    its bucket, so several tasks own it: each chains its share of the copies,
+    and their entries, one per task, are merged at the end.
     """
-    text = ascii_lower(F.col("text"))
-    keyed = docs.select("doc_id", text.alias("text")).withColumn("key", F.xxhash64("text"))
-    chains = saved(
-        keyed.groupBy("key", "text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"),
-        "exact-chains",
-    )
-    directory = bucket_directory(chains.select("key"), capacity)
-    placed = chains.withColumn("cell", F.shiftrightunsigned("key", 64 - MAX_DEPTH)).join(F.broadcast(directory), "cell")
-    owned = placed.drop("cell").repartition("bucket").sortWithinPartitions("bucket", "key")
-    return saved(owned.select("bucket", "key", "text_sha256", "keep_id", "group_size"), "exact-index")
+    keyed = docs.select("doc_id", ascii_lower(F.col("text")).alias("text")).withColumn("key", F.xxhash64("text"))
+    directory = bucket_directory(keyed.select("key"), capacity)
+    placed = keyed.withColumn("cell", F.shiftrightunsigned("key", 64 - MAX_DEPTH)).join(F.broadcast(directory), "cell")
+    owned = placed.select(
+        "bucket", F.pmod(F.xxhash64("doc_id"), "owners").alias("owner"), "key", "text", "doc_id"
+    ).repartition("bucket", "owner")
+    chains = owned.groupBy("bucket", "owner", "key", "text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("n"))
+    entries = chains.select("bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "n").repartition("bucket")
+    merged = entries.groupBy("bucket", "key", "text_sha256").agg(F.max("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
+    return saved(merged.sortWithinPartitions("bucket", "key"), "exact-index")
 
 
 def find_duplicates(docs: DataFrame) -> DataFrame:
