@@ -53,6 +53,12 @@ def test_removal_is_the_same_where_anchors_are_crowded(spark, monkeypatch):
     assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found), key=str) == expected_rows(docs)
 
 
+def test_long_texts_are_dealt_over_more_groups(spark):
+    texts = spark.range(200).selectExpr("cast(repeat('long text ', 1000000) as binary) as text")
+    assert passages.group_count(texts) == 154
+    assert passages.group_count(texts.limit(0)) == 64
+
+
 def test_a_phrase_in_ever_new_surroundings_is_crowded(spark):
     rng = random.Random(3)
     text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))

@@ -30,8 +30,8 @@ PASSAGE = 50
 ANCHOR = 24
 _WINDOW = PASSAGE - ANCHOR + 1
 _BLOCK = 1 << 16
-# Anchors of about this many documents are handled by one group.
-GROUP_DOCS = 4000
+# Anchors of about this many bytes of text are handled by one group.
+GROUP_BYTES = 13_000_000
 # Anchors with about this many different strings are spread over all groups.
 CROWDED = 20_000
 # One block of text in this many is read to find them.
@@ -335,6 +335,12 @@ _NAMES = ["part", "piece", "doc_id", "check", "low", "whole"]
 _TYPES = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
 
 
+def group_count(docs: DataFrame) -> int:
+    """Groups for the anchors of `docs`, by size, so that long texts don't overfill them."""
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(64, -(-size // GROUP_BYTES))
+
+
 def keep_first_passages(docs: DataFrame) -> DataFrame:
     """What is left of every row of `docs(doc_id long, text)` without earlier passages.
 
@@ -345,7 +351,7 @@ def keep_first_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     known = texts.filter("doc_id is not null")
-    groups = max(64, -(-known.count() // GROUP_DOCS))
+    groups = group_count(known)
     copies = whole_copies(known)
     # Both joins of the texts use one exchange: each has the plain texts on its left.
     gone = repeated_runs(known, copies, groups, crowded_anchors(known, CROWDED)).join(copies, "doc_id", "full")
