@@ -86,6 +86,40 @@ def test_backfill_replay_matches_closed_form(spark, tmp_path):
     assert refresh.replay_backfill(spark, bronze, aliases, str(tmp_path / "silver")) == final
 
 
+def test_backfill_stores_what_daily_refreshes_store(spark, tmp_path, monkeypatch):
+    # made-up bronze: adverts that come back, change, expire and are stamped on another day than they are filed under
+    def row(i, url, day, filed=None, price=9000, year=2020):
+        when = T0 + timedelta(days=day, hours=i % 20)
+        payload = f'{{"brand": "toyota", "model": "Hilux {i}", "year": {year}, "price_usd": {price}}}'
+        return (i, "site", url, payload, when, "run", "1", 200, (T0 + timedelta(days=day if filed is None else filed)).date())
+    days = [0, 1, 2, 5, 10, 12]
+    rows = [row(100 * d + u, f"u{u}", d, price=9000 + d) for d in days for u in range(8) if (d * 7 + u * 3) % 5 < 2 or d == u]
+    rows += [row(3001, "late", 3, filed=5), row(3002, "early", 12, filed=10), row(3003, "u1", 2, filed=2, price=1), row(3004, "new", 12, year=2025),
+             row(3005, "old", -20, filed=0)]
+    bronze = spark.createDataFrame(
+        rows, "id bigint, source_site string, source_url string, raw_data string, scraped_at timestamp, "
+              "scrape_run_id string, spider_version string, http_status int, scrape_date date")
+    aliases = spark.createDataFrame([("toyota", "Toyota")], "raw_value string, normalized string")
+    expected, stored = {}, None
+    for day in sorted({r[-1] for r in rows}):
+        as_of = datetime(day.year, day.month, day.day, tzinfo=timezone.utc) + timedelta(days=1)
+        daily = refresh.refresh_silver(bronze.filter(F.col("scrape_date") == F.lit(day)), stored, aliases, as_of)
+        daily.write.parquet(str(tmp_path / "daily" / str(day)))
+        stored = spark.read.parquet(str(tmp_path / "daily" / str(day)))
+        expected[f"day={day}"] = sorted(map(str, stored.collect()))
+    monkeypatch.setattr(refresh, "DAYS_A_MERGE", 2)
+    parsed, typed = [], silver_ops.typed_listings
+    monkeypatch.setattr(silver_ops, "typed_listings", lambda *a, **k: parsed.append(1) or typed(*a, **k))
+    root = tmp_path / "silver"
+    versions = lambda: {p.name: sorted(map(str, spark.read.parquet(str(p)).collect())) for p in root.iterdir()}
+    # stops after some days, then goes on
+    refresh.replay_backfill(spark, bronze.filter("scrape_date < '2024-01-03'"), aliases, str(root))
+    assert versions() == {k: v for k, v in expected.items() if k < "day=2024-01-03"}
+    refresh.replay_backfill(spark, bronze, aliases, str(root))
+    assert versions() == expected
+    assert len(parsed) == 2  # once a run, not once a day
+
+
 def test_a_very_common_fingerprint_is_spread_over_tasks(spark):
     # made-up rows: 20,000 adverts share one fingerprint, and ten pairs have their own
     pairs = spark.range(20_000).select(F.format_string("u%05d", "id").alias("source_url"), F.lit("common").alias("fp")).unionByName(

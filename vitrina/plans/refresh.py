@@ -22,6 +22,9 @@ from vitrina.operators import silver as silver_ops
 from vitrina.plans import data_tests
 from vitrina.sources import storage
 
+# Days of a backfill that are merged into the stored table together.
+DAYS_A_MERGE = 10
+
 
 def refresh_silver(bronze: DataFrame, silver: DataFrame | None, aliases: DataFrame, as_of: datetime) -> DataFrame:
     """The next silver version: incremental scan, typed and cleaned rows,
@@ -192,27 +195,71 @@ def daily_flow(spark: SparkSession, root: str, run_logs: DataFrame, bronze: Data
     return FlowResult(True, silver, reports, spark.createDataFrame(steps, ddl))
 
 
+def _day_end(day: date) -> datetime:
+    return datetime(day.year, day.month, day.day, tzinfo=timezone.utc) + timedelta(days=1)
+
+
+def _after_mark(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The `refreshed_days` rows that `incremental_scan` lets through when each
+    day is refreshed after the days before it and the `stored` silver table.
+
+    Only the newest sighting of each day comes to the driver.
+    """
+    newest = F.max("last_seen_at")
+    figures = [F.unix_micros(newest).alias("micros"), F.unix_date(F.to_date(newest)).alias("date")]
+    mark = stored.agg(*figures).first() if stored is not None else None
+    marks = []
+    for day in sorted(rows.groupBy(F.unix_micros("updated_at").alias("end")).agg(*figures).collect()):
+        scrape_date = day.end // 86_400_000_000 - 1
+        if mark is None or mark.micros is None:
+            marks.append((day.end, None))
+        elif scrape_date >= mark.date:
+            marks.append((day.end, mark.micros))
+        else:
+            continue
+        if marks[-1][1] is None or day.micros > mark.micros:
+            mark = day
+    known = rows.sparkSession.createDataFrame(marks, "_end long, _mark long")
+    seen = F.unix_micros("last_seen_at")
+    return rows.join(F.broadcast(known), F.unix_micros("updated_at") == F.col("_end")).filter(
+        F.col("_mark").isNull() | (seen > F.col("_mark"))).drop("_end", "_mark")
+
+
 def replay_backfill(spark: SparkSession, bronze: DataFrame, aliases: DataFrame, root: str) -> str | None:
     """Rebuild silver from empty by replaying bronze one UTC day at a time.
 
     Each day d is refreshed with as_of = d + 1 day and written as version
-    `day=<d>`; a restart skips the days whose version is complete.  Each
-    version is read back from storage, which also cuts the plan lineage.
-    Returns the path of the final version.
+    `day=<d>`; a restart skips the days whose version is complete.  Bronze is
+    read and typed once for all open days.  The stored table is merged with the
+    rows of `DAYS_A_MERGE` days at a time, and each day's version is then a
+    plain filter of the merged rows.  Returns the path of the final version.
     """
     days = sorted(r[0] for r in bronze.select("scrape_date").distinct().collect())
     done = set(storage.completed_versions(spark, root))
-    current = None
-    for day in days:
-        name = f"day={day.isoformat()}"
-        path = f"{root.rstrip('/')}/{name}"
-        if name in done:
-            current = path
-            continue
-        as_of = datetime(day.year, day.month, day.day, tzinfo=timezone.utc) + timedelta(days=1)
-        previous = spark.read.parquet(current) if current else None
-        batch = bronze.filter(F.col("scrape_date") == F.lit(day))
-        nxt = refresh_silver(batch, previous, aliases, as_of)
-        storage.publish_version(nxt, root, name)
-        current = path
+    name = lambda day: f"day={day.isoformat()}"
+    path = lambda day: f"{root.rstrip('/')}/{name(day)}"
+    open_days = [day for day in days if name(day) not in done]
+    if not open_days:
+        return path(days[-1]) if days else None
+    first = days.index(open_days[0])
+    current = path(days[first - 1]) if first else None
+    scratch = storage.scratch_folder(spark, "replay")
+    rows = silver_ops.refreshed_days(bronze.filter(F.col("scrape_date") >= F.lit(days[first])), aliases)
+    merges = [days[i:i + DAYS_A_MERGE] for i in range(first, len(days), DAYS_A_MERGE)]
+    merge_no = sum((F.col("updated_at") > F.lit(_day_end(merge[-1]))).cast("int") for merge in merges)
+    rows = rows.withColumn("_merge", merge_no)
+    rows.write.partitionBy("_merge").parquet(f"{scratch}/rows")
+    stored = spark.read.parquet(current) if current else None
+    fresh = _after_mark(spark.read.schema(rows.schema).parquet(f"{scratch}/rows"), stored)
+    for i, merge in enumerate(merges):
+        both = fresh.filter(F.col("_merge") == i).drop("_merge")
+        if current:
+            both = spark.read.parquet(current).unionByName(both)
+        silver_ops.silver_spells(both, [_day_end(day) for day in merge]).write.parquet(f"{scratch}/spells={i}")
+        spells = spark.read.parquet(f"{scratch}/spells={i}")
+        for day in merge:
+            if name(day) not in done:
+                storage.publish_version(silver_ops.silver_at(spells, _day_end(day)), root, name(day))
+        current = path(merge[-1])
+    storage.delete_own(spark, scratch)
     return current
